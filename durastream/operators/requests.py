@@ -175,7 +175,7 @@ def client_sessions(requests: DataFrame, gap_seconds: int = 30) -> DataFrame:
     exclusive.
     """
     r = distinct_requests(requests).select("client_host", "ts", "status")
-    gap = F.expr(f"INTERVAL '{gap_seconds}.000001' SECOND")
+    gap = f"{gap_seconds * 1_000_000 + 1} microseconds"
     s = r.groupBy("client_host", F.session_window("ts", gap).alias("w")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("n_calls"), F.count_if(F.col("status") >= 500).alias("n_errors"),

@@ -58,6 +58,21 @@ def insert_new_keys(table: str, batch: DataFrame, batch_no: int, key: Sequence[s
     fresh.write.mode("overwrite").parquet(f"{table}/batch={batch_no}")
 
 
+def insert_new_keys_backlog(table: str, log: DataFrame, batch_col: str, key: Sequence[str]) -> None:
+    """Apply a backlog of numbered batches to a keyed table in one pass.
+
+    Gives exactly the folders that applying the batches one by one with
+    :func:`insert_new_keys` gives: each batch folder holds the rows of that
+    batch whose key no earlier batch held.  One shuffle on the key replaces
+    one job per batch.
+    """
+    key = list(key)
+    first = log.groupBy(*key).agg(F.min(batch_col).alias("_first"))
+    fresh = log.join(first, key).where(F.col(batch_col) == F.col("_first")).drop("_first")
+    fresh = fresh.dropDuplicates(key).withColumnRenamed(batch_col, "batch")
+    fresh.write.mode("overwrite").partitionBy("batch").parquet(table)
+
+
 def keep_highest(table: str, batch: DataFrame, batch_no: int, key: Sequence[str], order_col: str) -> None:
     """Merge a batch into a table that keeps, per key, the row with the
     highest ``order_col``.
@@ -73,6 +88,15 @@ def keep_highest(table: str, batch: DataFrame, batch_no: int, key: Sequence[str]
     top.select(*key, "_v.*").write.mode("overwrite").parquet(f"{table}/batch={batch_no}")
 
 
+def keep_highest_backlog(table: str, log: DataFrame, batch_col: str, key: Sequence[str], order_col: str) -> None:
+    """Apply a backlog of numbered batches with :func:`keep_highest` in one
+    pass: every batch folder gets that batch's per-key maxima."""
+    key = list(key)
+    cols = [c for c in log.columns if c not in key and c not in (batch_col, order_col)]
+    top = log.groupBy(*key, batch_col).agg(F.max(F.struct(order_col, *cols)).alias("_v"))
+    top.select(*key, F.col(batch_col).alias("batch"), "_v.*").write.mode("overwrite").partitionBy("batch").parquet(table)
+
+
 def read_highest(spark, table: str, key: Sequence[str], order_col: str) -> DataFrame:
     """The current rows of a :func:`keep_highest` table: one per key."""
     key = list(key)

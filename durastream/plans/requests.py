@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from durastream.functions.paths import utc_hour
 from durastream.operators import requests as ops
 from durastream.operators.lineage import copy_roots
 from durastream.operators.learning import client_clusters, duration_model, error_model
-from durastream.operators.tables import insert_new_keys, write_bounded_parts
+from durastream.operators.tables import insert_new_keys, insert_new_keys_backlog, write_bounded_parts
 from durastream.session import new_work_dir, read_table
 
 
@@ -135,18 +134,22 @@ def request_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_log_merge(spark: SparkSession, data_dir: str, replay_batch: int = 1) -> DataFrame:
-    """Upsert the request log into a table keyed by request_id, one delivery
-    batch per UTC hour of ``logged_at`` in hour order, applying batch
-    ``replay_batch`` a second time at the end."""
+    """Upsert the request log into a table keyed by request_id in delivery
+    batches, one per UTC hour of ``logged_at`` in hour order; batch
+    ``replay_batch`` is then applied a second time.
+
+    The backlog of hourly batches is applied in one pass with the same
+    per-batch result as applying them one by one; the replay goes through
+    the single-batch merge and must leave the table unchanged.
+    """
     log = _requests(spark, data_dir).select(
         "request_id", "ts", "logged_at", "api", "bucket", "object_key", "status"
-    ).withColumn("_hour", utc_hour(F.col("logged_at")))
-    hours = [r["_hour"] for r in log.select("_hour").distinct().orderBy("_hour").collect()]
+    )
+    hour = F.floor(F.unix_micros("logged_at") / F.lit(3_600_000_000))
+    first_hour = log.agg(F.min(hour)).scalar()
+    numbered = log.withColumn("_batch", (hour - first_hour).cast("long"))
     table = new_work_dir(spark, "request-merge")
-    order = list(range(len(hours)))
-    if 0 <= replay_batch < len(hours):
-        order.append(replay_batch)
-    for n in order:
-        batch = log.where(F.col("_hour") == F.lit(hours[n])).drop("_hour")
-        insert_new_keys(table, batch, n, ["request_id"])
+    insert_new_keys_backlog(table, numbered, "_batch", ["request_id"])
+    replay = numbered.where(F.col("_batch") == replay_batch).drop("_batch")
+    insert_new_keys(table, replay, replay_batch, ["request_id"])
     return spark.read.parquet(table).drop("batch")

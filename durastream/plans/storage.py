@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from durastream.operators import versions as ops
-from durastream.session import read_table
+from durastream.operators.tables import keep_highest, keep_highest_backlog, read_highest
+from durastream.session import new_work_dir, read_table
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +64,25 @@ def version_delete_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_size_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.manifest_size_mismatch(read_table(spark, data_dir, "manifest_entries"), _versions(spark, data_dir))
+
+
+def live_object_upsert(spark: SparkSession, data_dir: str, replay_batch: int = 0) -> DataFrame:
+    """Maintain a live-object table by merging the listing in as a change
+    feed, one batch per UTC hour of ``listed_at``, keeping the highest
+    version_seq per key; batch ``replay_batch`` is applied again at the end
+    and changes nothing.  A winning delete marker hides the key; a later
+    winning data version brings it back."""
+    listing = _versions(spark, data_dir)
+    hour = F.floor(F.unix_micros(F.col("listed_at")) / F.lit(3_600_000_000)).cast("long")
+    feed = listing.select(
+        "bucket", "object_key", "version_seq", "version_id", "size_bytes", "is_delete_marker",
+        (hour - listing.agg(F.min(hour)).scalar()).alias("_batch"),
+    )
+    table = new_work_dir(spark, "live-object-upsert")
+    keep_highest_backlog(table, feed, "_batch", ops.KEY, "version_seq")
+    replay = feed.where(F.col("_batch") == replay_batch).drop("_batch")
+    keep_highest(table, replay, replay_batch, ops.KEY, "version_seq")
+    current = read_highest(spark, table, ops.KEY, "version_seq")
+    return current.where(~F.col("is_delete_marker")).select(
+        "bucket", "object_key", "version_seq", "version_id", "size_bytes"
+    )
