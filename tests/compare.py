@@ -28,6 +28,10 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(value):
+    if value is not None and type(value).__name__ == "Timestamp":
+        value = value.to_pydatetime()
+    if type(value).__name__ in ("int64", "int32", "float64", "bool_"):
+        value = value.item()
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -35,7 +39,7 @@ def _norm(value):
     if isinstance(value, (float, decimal.Decimal)):
         f = float(value)
         if math.isnan(f):
-            return ("num", "nan")
+            return ("null", "")
         return ("num", float(f"{f:.9g}"))
     if isinstance(value, bool):
         return ("bool", value)
