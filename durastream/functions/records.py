@@ -17,7 +17,7 @@ whole-stage codegen for batch and streaming reads alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -77,18 +77,42 @@ def decode_record(raw: Column) -> Column:
     """Decode one JSON line into a struct of the sixteen declared fields.
 
     A line that is not one JSON object gives a struct of nulls, never a null
-    struct, so that it still counts as a record under the null key.
+    struct, so that it still counts as a record under the null key.  Prefer
+    :func:`decode_frame` on DataFrames: it parses each line once, whereas
+    this single expression repeats the parse inside every field's branch.
     """
-    parsed = F.from_json(raw, RECORD_SCHEMA, JSON_OPTIONS)
-    ok = is_json_object(raw)
+    return _fields(raw, F.from_json(raw, RECORD_SCHEMA, JSON_OPTIONS), is_json_object(raw))
+
+
+def _fields(raw: Column, parsed: Column, ok: Column) -> Column:
     fields = [F.when(ok, parsed["RecordNumber"]).alias("RecordNumber")]
     for name in TEXT_FIELDS:
         value = parsed[name]
-        exact = F.when(value.isNotNull(), F.coalesce(_number_as_written(raw, name), value))
+        looks_numeric = F.regexp_like(value, F.lit(r"^-?[0-9]"))
+        exact = F.when(looks_numeric, F.coalesce(_number_as_written(raw, name), value)).otherwise(value)
         fields.append(F.when(ok, exact).alias(name))
     return F.struct(*fields)
 
 
+def decode_frame(df: DataFrame, column: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns of ``df`` plus the sixteen declared fields decoded
+    from the JSON text in ``column``.
+
+    The parse and the validity check are computed in their own projection,
+    so each line is parsed once however many fields read from it.
+    """
+    raw = F.col(column)
+    staged = df.select(
+        *keep, raw.alias("_raw"),
+        F.from_json(raw, RECORD_SCHEMA, JSON_OPTIONS).alias("_parsed"),
+        is_json_object(raw).alias("_ok"),
+    )
+    record = _fields(F.col("_raw"), F.col("_parsed"), F.col("_ok"))
+    return staged.select(*keep, record.alias("_r")).select(
+        *keep, *[F.col(f"_r.{name}").alias(name) for name in RECORD_FIELDS]
+    )
+
+
 def record_number_present(raw: Column) -> Column:
     """True when the line gives RecordNumber a value other than JSON null."""
     return F.get_json_object(raw, "$.RecordNumber").isNotNull()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from durastream.functions.records import RECORD_FIELDS, decode_record, is_blank
+from durastream.functions.records import decode_frame, is_blank
 
 
 def distinct_lines(landed: DataFrame) -> DataFrame:
@@ -27,21 +27,18 @@ def decoded_records(landed: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Decode every non-blank distinct line against the declared schema.
 
     Returns ``file_path, line_no, landed_at`` (and ``raw`` when asked) plus the
-    sixteen declared fields.
+    sixteen declared fields.  Lines are decoded where they are read and
+    de-duplicated afterwards, so the shuffle on ``(file_path, line_no)``
+    carries the short decoded fields that the query uses rather than whole
+    raw lines; repeated deliveries are rare, so decoding them twice is cheap.
     """
-    lines = record_lines(landed)
+    lines = landed.where(~is_blank(F.col("raw")))
     keep = ["file_path", "line_no", "landed_at"] + (["raw"] if keep_raw else [])
-    return lines.select(*keep, decode_record(F.col("raw")).alias("_r")).select(
-        *keep, *[F.col(f"_r.{name}").alias(name) for name in RECORD_FIELDS]
-    )
+    return decode_frame(lines, "raw", keep).dropDuplicates(["file_path", "line_no"])
 
 
 def decode_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """Decode a DataFrame of raw JSON lines (batch or streaming), dropping
     blank lines, into the sixteen declared fields plus the other columns."""
     others = [c for c in lines.columns if c != column]
-    return (
-        lines.where(~is_blank(F.col(column)))
-        .select(*others, decode_record(F.col(column)).alias("_r"))
-        .select(*others, *[F.col(f"_r.{name}").alias(name) for name in RECORD_FIELDS])
-    )
+    return decode_frame(lines.where(~is_blank(F.col(column))), column, others)
