@@ -22,7 +22,7 @@ from durastream.session import shared_dir
 
 def api_mix(requests: DataFrame) -> DataFrame:
     """Per client host, the share of its requests made to each API."""
-    r = distinct_requests(requests)
+    r = distinct_requests(requests, "client_host", "api")
     counts = r.groupBy("client_host").pivot("api").count().fillna(0)
     apis = [c for c in counts.columns if c != "client_host"]
     total = sum((F.col(f"`{a}`") for a in apis), F.lit(0))
@@ -75,7 +75,8 @@ def _split(df: DataFrame, seed: int, test_share: float) -> tuple[DataFrame, Data
 
 
 def _request_features(requests: DataFrame) -> DataFrame:
-    r = distinct_requests(requests)
+    r = distinct_requests(requests, "api", "client_host", "status", "duration_us", "rx_bytes", "tx_bytes",
+                          "ts", "object_key")
     kind = F.when(F.col("object_key").isNull(), "none").otherwise(checkpoint_kind(F.col("object_key")))
     return r.select(
         "request_id", "api", "client_host", "status", "duration_us",

@@ -11,7 +11,7 @@ from durastream.operators.requests import distinct_requests
 def copy_edges(requests: DataFrame) -> DataFrame:
     """One edge per copied object: its source is that of its latest copy
     (by ts, then by the larger request_id)."""
-    copies = distinct_requests(requests).where(
+    copies = distinct_requests(requests, "api", "status", "copy_source", "bucket", "object_key", "ts").where(
         (F.col("api") == "s3.CopyObject") & (F.col("status") == 200)
         & F.col("copy_source").contains("/") & F.col("object_key").isNotNull()
     )

@@ -11,10 +11,11 @@ from durastream.functions.records import JSON_OPTIONS, is_blank, is_json_object
 def content_duplicates(blobs: DataFrame) -> DataFrame:
     """Objects whose bytes equal another object's.
 
-    Contents are grouped by (SHA-256, length), so only a 40-byte digest per
-    object crosses the shuffle, never the bytes themselves.
+    Contents are grouped by (SHA-256, length), so only a digest per object
+    crosses the shuffle, never the bytes themselves.  The table holds each
+    object once, so no de-duplication pass is needed.
     """
-    objs = blobs.dropDuplicates(["bucket", "object_key"]).select(
+    objs = blobs.select(
         "bucket", "object_key",
         F.octet_length("content").cast("long").alias("size_bytes"),
         F.sha2(F.col("content"), 256).alias("_digest"),
@@ -34,7 +35,6 @@ _SNAPSHOT_LINE = "Zipcode string, count long"
 def snapshot_totals(blobs: DataFrame, bucket: str = "landing-zone", prefix: str = "zips/out/") -> DataFrame:
     """Total the per-zip counts of snapshot result objects (JSON lines)."""
     objs = blobs.where((F.col("bucket") == bucket) & F.col("object_key").startswith(prefix))
-    objs = objs.dropDuplicates(["bucket", "object_key"])
     lines = objs.select(
         "bucket", "object_key",
         F.explode(F.split(F.decode(F.col("content"), "UTF-8"), "\n")).alias("line"),

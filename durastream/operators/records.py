@@ -18,7 +18,7 @@ def keyed_count(df: DataFrame, *keys: str) -> DataFrame:
 
 def state_zip_counts(landed: DataFrame) -> DataFrame:
     """Decoded records per (State, Zipcode) over all landed files."""
-    return keyed_count(decoded_records(landed).select("State", "Zipcode"), "State", "Zipcode")
+    return keyed_count(decoded_records(landed, fields=["State", "Zipcode"]), "State", "Zipcode")
 
 
 def state_city_zip_rollup(landed: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def state_city_zip_rollup(landed: DataFrame) -> DataFrame:
 
     ``level`` tells a subtotal (fewer grouping columns) from a null data value.
     """
-    recs = decoded_records(landed).select("State", "City", "Zipcode")
+    recs = decoded_records(landed, fields=["State", "City", "Zipcode"])
     rolled = recs.rollup("State", "City", "Zipcode").agg(
         F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid")
     )
@@ -43,7 +43,7 @@ def quarantine_split(landed: DataFrame) -> DataFrame:
 
 def duplicate_records(landed: DataFrame) -> DataFrame:
     """Trimmed record texts that occur in at least two distinct files."""
-    lines = record_lines(landed).select("file_path", strip_ws(F.col("raw")).alias("record"))
+    lines = record_lines(landed, "raw").select("file_path", strip_ws(F.col("raw")).alias("record"))
     return (
         lines.groupBy("record")
         .agg(F.countDistinct("file_path").alias("n_files"), F.count(F.lit(1)).alias("n_lines"))
@@ -59,7 +59,7 @@ def identical_files(landed: DataFrame) -> DataFrame:
     hashes per line, together with its line count and byte count, so files
     group by one small row each and no file is ever gathered into one task.
     """
-    lines = distinct_lines(landed)
+    lines = distinct_lines(landed, "raw")
     h1 = F.xxhash64(F.col("line_no"), F.col("raw")).cast("decimal(38,0)")
     h2 = F.hash(F.col("raw"), F.col("line_no")).cast("decimal(38,0)") * F.lit(4294967311)
     prints = lines.groupBy("file_path").agg(
@@ -78,7 +78,7 @@ def identical_files(landed: DataFrame) -> DataFrame:
 def zip_first_seen(landed: DataFrame) -> DataFrame:
     """Per zip code: earliest landing time, the first file landed then, and
     the number of distinct files carrying it."""
-    recs = decoded_records(landed).where(F.col("Zipcode").isNotNull())
+    recs = decoded_records(landed, fields=["Zipcode"]).where(F.col("Zipcode").isNotNull())
     first = F.min(F.struct("landed_at", "file_path"))
     return recs.groupBy("Zipcode").agg(
         first.alias("_first"), F.countDistinct("file_path").alias("n_files")
@@ -93,7 +93,7 @@ def zip_first_seen(landed: DataFrame) -> DataFrame:
 def consistency_check(landed: DataFrame) -> DataFrame:
     """Zip codes whose records spell the city differently or name more than
     one state."""
-    recs = decoded_records(landed).where(F.col("Zipcode").isNotNull())
+    recs = decoded_records(landed, fields=["Zipcode", "City", "State"]).where(F.col("Zipcode").isNotNull())
     return (
         recs.groupBy("Zipcode")
         .agg(
@@ -109,7 +109,9 @@ def consistency_check(landed: DataFrame) -> DataFrame:
 def location_parts(landed: DataFrame) -> DataFrame:
     """Split each record's Location code at its first three '-' and check the
     parts against the record's own fields."""
-    recs = decoded_records(landed).where(F.col("Location").isNotNull())
+    recs = decoded_records(landed, fields=["Location", "WorldRegion", "Country", "State", "City"]).where(
+        F.col("Location").isNotNull()
+    )
     parts = F.split(F.col("Location"), "-", 4)
     n = F.size(parts)
 
@@ -137,7 +139,7 @@ def location_parts(landed: DataFrame) -> DataFrame:
 
 def file_profile(landed: DataFrame) -> DataFrame:
     """Per landed file: lines, blank lines, unreadable lines, records, bytes."""
-    lines = distinct_lines(landed)
+    lines = distinct_lines(landed, "landed_at", "raw")
     blank = is_blank(F.col("raw"))
     malformed = ~blank & ~is_json_object(F.col("raw"))
     prof = lines.groupBy("file_path").agg(
@@ -157,7 +159,7 @@ def file_profile(landed: DataFrame) -> DataFrame:
 def zip_distinct_by_state(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per state: exact record count and a HyperLogLog++ estimate of its
     distinct zip codes (relative standard deviation ``rsd``)."""
-    recs = decoded_records(landed).where(F.col("State").isNotNull())
+    recs = decoded_records(landed, fields=["State", "Zipcode"]).where(F.col("State").isNotNull())
     return recs.groupBy("State").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.approx_count_distinct("Zipcode", rsd).alias("approx_zips"),

@@ -12,22 +12,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from durastream.functions.paths import split_uri, utc_date, utc_hour, utc_minute, utc_second
+from durastream.operators.copies import distinct_copies
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request: repeated deliveries removed."""
-    return requests.dropDuplicates(["request_id"])
+def distinct_requests(requests: DataFrame, *cols: str) -> DataFrame:
+    """One row per request with ``request_id`` and ``cols`` (all columns when
+    none are named): repeated deliveries removed."""
+    return distinct_copies(requests, ["request_id"], cols or None)
 
 
-def run_requests(requests: DataFrame) -> DataFrame:
+def run_requests(requests: DataFrame, *cols: str) -> DataFrame:
     """Distinct requests that belong to a benchmark run."""
-    return distinct_requests(requests.where(F.col("run_id").isNotNull()))
+    return distinct_requests(requests.where(F.col("run_id").isNotNull()), "run_id", *cols)
 
 
 def uri_split(requests: DataFrame) -> DataFrame:
     """Bucket and key of every request target, with a validity flag."""
     parts = split_uri(F.col("uri"))
-    return distinct_requests(requests.select("request_id", "uri")).select(
+    return distinct_requests(requests, "uri").select(
         "request_id", parts["bucket"].alias("bucket"), parts["key"].alias("key"),
         parts["is_valid"].alias("is_valid"),
     )
@@ -48,7 +50,7 @@ def clean_requests(requests: DataFrame) -> DataFrame:
 def api_profile(requests: DataFrame, error_from: int = 500) -> DataFrame:
     """Calls, bytes in and out and server errors per run and API, plus a
     'TOTAL' row per run (grouping sets (run_id, api) and (run_id))."""
-    r = distinct_requests(requests)
+    r = distinct_requests(requests, "run_id", "api", "rx_bytes", "tx_bytes", "status")
     agg = r.groupingSets(
         [["run_id", "api"], ["run_id"]], "run_id", "api"
     ).agg(
@@ -63,7 +65,7 @@ def api_profile(requests: DataFrame, error_from: int = 500) -> DataFrame:
 
 
 def _run_stats(requests: DataFrame) -> DataFrame:
-    r = run_requests(requests)
+    r = run_requests(requests, "ts")
     return r.groupBy("run_id").agg(
         (F.max(F.unix_micros("ts")) - F.min(F.unix_micros("ts"))).alias("elapsed_us"),
         F.count(F.lit(1)).alias("n_calls"),
@@ -73,7 +75,7 @@ def _run_stats(requests: DataFrame) -> DataFrame:
 def call_amplification(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: elapsed time, calls, calls per object touched, and calls
     relative to the baseline run (lowest run_id with manager 'rename')."""
-    r = run_requests(requests).join(runs.select("run_id"), "run_id", "left_semi")
+    r = run_requests(requests, "ts", "bucket", "object_key").join(runs.select("run_id"), "run_id", "left_semi")
     stats = r.groupBy("run_id").agg(
         (F.max(F.unix_micros("ts")) - F.min(F.unix_micros("ts"))).alias("elapsed_us"),
         F.count(F.lit(1)).alias("n_calls"),
@@ -121,7 +123,7 @@ def rename_commits(requests: DataFrame) -> DataFrame:
     key; each side is first reduced to one row per (run, key) holding the
     earliest put and latest delete, so the join never fans out.
     """
-    r = run_requests(requests)
+    r = run_requests(requests, "ts", "api", "status", "copy_source", "bucket", "object_key")
     copies = r.where(
         (F.col("api") == "s3.CopyObject") & (F.col("status") == 200) & F.col("copy_source").contains("/")
     ).select(
@@ -148,7 +150,7 @@ def rename_commits(requests: DataFrame) -> DataFrame:
 
 def hourly_errors(requests: DataFrame) -> DataFrame:
     """Calls and client and server errors per API and UTC hour of ``ts``."""
-    r = distinct_requests(requests)
+    r = distinct_requests(requests, "api", "ts", "status")
     agg = r.groupBy("api", utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.count_if(F.col("status").between(400, 499)).alias("n_4xx"),
@@ -161,7 +163,7 @@ def hot_objects(requests: DataFrame, k: int = 10) -> DataFrame:
     """The k most requested objects of each run, ties at the k-th place kept."""
     from durastream.operators.topk import top_k_with_ties
 
-    r = run_requests(requests).where(F.col("object_key").isNotNull())
+    r = run_requests(requests, "bucket", "object_key").where(F.col("object_key").isNotNull())
     counts = r.groupBy("run_id", "bucket", "object_key").agg(F.count(F.lit(1)).alias("n_calls"))
     return top_k_with_ties(counts, ["run_id"], "n_calls", k, tiebreak=["bucket", "object_key"])
 
@@ -174,7 +176,7 @@ def client_sessions(requests: DataFrame, gap_seconds: int = 30) -> DataFrame:
     than ``gap_seconds`` because a session window closes at last event + gap,
     exclusive.
     """
-    r = distinct_requests(requests).select("client_host", "ts", "status")
+    r = distinct_requests(requests, "client_host", "ts", "status")
     gap = f"{gap_seconds * 1_000_000 + 1} microseconds"
     s = r.groupBy("client_host", F.session_window("ts", gap).alias("w")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
@@ -185,7 +187,7 @@ def client_sessions(requests: DataFrame, gap_seconds: int = 30) -> DataFrame:
 
 def throughput_peaks(requests: DataFrame) -> DataFrame:
     """Peak calls per second of each run and the earliest second it occurred."""
-    r = run_requests(requests)
+    r = run_requests(requests, "ts")
     per_sec = r.groupBy("run_id", utc_second(F.col("ts")).alias("second")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -202,7 +204,7 @@ def throughput_peaks(requests: DataFrame) -> DataFrame:
 def volume_anomalies(requests: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Minutes in which an API's call volume exceeds its mean by more than
     ``sigmas`` population standard deviations."""
-    r = distinct_requests(requests)
+    r = distinct_requests(requests, "api", "ts")
     per_min = r.groupBy("api", utc_minute(F.col("ts")).alias("minute")).agg(
         F.count(F.lit(1)).alias("n_calls")
     )
@@ -216,7 +218,7 @@ def volume_anomalies(requests: DataFrame, sigmas: float = 3.0) -> DataFrame:
 def late_arrivals(requests: DataFrame, late_minutes: int = 10) -> DataFrame:
     """Per UTC hour of request time: calls, calls logged more than
     ``late_minutes`` late, and the largest delay in microseconds."""
-    r = distinct_requests(requests)
+    r = distinct_requests(requests, "ts", "logged_at")
     delay = F.unix_micros("logged_at") - F.unix_micros("ts")
     return r.groupBy(utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_calls"),
@@ -228,7 +230,7 @@ def late_arrivals(requests: DataFrame, late_minutes: int = 10) -> DataFrame:
 def latency_quantiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 95th and 99th percentile duration per API
     (Greenwald-Khanna summaries merged across tasks)."""
-    r = distinct_requests(requests).where(F.col("duration_us").isNotNull())
+    r = distinct_requests(requests, "api", "duration_us").where(F.col("duration_us").isNotNull())
     q = F.percentile_approx("duration_us", [0.5, 0.95, 0.99], accuracy)
     agg = r.groupBy("api").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("api", "n", *[F.col("_q")[i].cast("long").alias(name)
@@ -241,7 +243,7 @@ def latency_histogram(requests: DataFrame) -> DataFrame:
     Bucket b holds 2^b <= d < 2^(b+1), computed exactly from the binary
     length of d; durations below 1 fall in bucket -1.
     """
-    r = distinct_requests(requests).where(F.col("duration_us").isNotNull())
+    r = distinct_requests(requests, "api", "duration_us").where(F.col("duration_us").isNotNull())
     d = F.col("duration_us")
     bucket = F.when(d < 1, F.lit(-1)).otherwise(F.length(F.bin(d)) - 1).cast("int")
     per = r.groupBy("api", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n_calls"))
@@ -254,7 +256,7 @@ def latency_histogram(requests: DataFrame) -> DataFrame:
 
 def distinct_objects(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per run: exact calls and a HyperLogLog++ estimate of distinct objects."""
-    r = run_requests(requests)
+    r = run_requests(requests, "bucket", "object_key")
     obj = F.when(F.col("object_key").isNotNull(), F.struct("bucket", "object_key"))
     return r.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_calls"), F.approx_count_distinct(obj, rsd).alias("approx_objects")
@@ -269,7 +271,7 @@ def stratified_sample(requests: DataFrame, fraction: float = 0.01, seed: int = 1
     every task retry and every rerun, and each API stratum is sampled at the
     same rate.
     """
-    r = distinct_requests(requests)
+    r = distinct_requests(requests, "api", "tx_bytes")
     scale = 1 << 31
     u = F.pmod(F.xxhash64(F.col("request_id"), F.lit(seed)), F.lit(scale))
     kept = r.where(u < F.lit(int(fraction * scale)))
@@ -282,7 +284,7 @@ def heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact: a grouped count combines map-side, and the total is a
     scalar subquery, so nothing but one number crosses to the filter.
     """
-    r = distinct_requests(requests).where(F.col("object_key").isNotNull())
+    r = distinct_requests(requests, "bucket", "object_key").where(F.col("object_key").isNotNull())
     total = r.agg(F.count(F.lit(1))).scalar()
     counts = r.groupBy("bucket", "object_key").agg(F.count(F.lit(1)).alias("est_calls"))
     return counts.where(F.col("est_calls") >= F.lit(share) * total)
@@ -290,7 +292,7 @@ def heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFrame:
 
 def run_summary(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """One line per run: settings with the writes, copies, lists and errors."""
-    r = run_requests(requests)
+    r = run_requests(requests, "api", "status")
     api = F.col("api")
     per_run = r.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_calls"),
@@ -312,12 +314,10 @@ def version_at_request(requests: DataFrame, versions: DataFrame) -> DataFrame:
     from durastream.operators.asof import asof_latest
     from durastream.operators.versions import distinct_versions
 
-    reads = distinct_requests(requests).where(
+    reads = distinct_requests(requests, "api", "bucket", "object_key", "ts", "status").where(
         F.col("api").isin("s3.GetObject", "s3.HeadObject") & F.col("object_key").isNotNull()
     ).select("request_id", "bucket", "object_key", "ts", "status", "api")
-    v = distinct_versions(versions).select(
-        "bucket", "object_key", "version_seq", "is_delete_marker", "modified_at"
-    )
+    v = distinct_versions(versions, "is_delete_marker", "modified_at")
     out = asof_latest(reads, v, ["bucket", "object_key"], "ts", "modified_at",
                       "version_seq", ["is_delete_marker"])
     return out.select("request_id", "bucket", "object_key", "ts", "status", "api",

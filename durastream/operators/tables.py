@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from durastream.operators.copies import distinct_copies
+
 
 def write_bounded_parts(df: DataFrame, path: str, max_rows: int, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet with at most ``max_rows`` rows per file and
@@ -47,7 +49,7 @@ def insert_new_keys(table: str, batch: DataFrame, batch_no: int, key: Sequence[s
     """
     spark = batch.sparkSession
     key = list(key)
-    fresh = batch.dropDuplicates(key)
+    fresh = distinct_copies(batch, key)
     if batch_no > 0:
         try:
             earlier = spark.read.parquet(table).where(F.col("batch") < batch_no).select(*key)
@@ -69,7 +71,7 @@ def insert_new_keys_backlog(table: str, log: DataFrame, batch_col: str, key: Seq
     key = list(key)
     first = log.groupBy(*key).agg(F.min(batch_col).alias("_first"))
     fresh = log.join(first, key).where(F.col(batch_col) == F.col("_first")).drop("_first")
-    fresh = fresh.dropDuplicates(key).withColumnRenamed(batch_col, "batch")
+    fresh = distinct_copies(fresh, key).withColumnRenamed(batch_col, "batch")
     fresh.write.mode("overwrite").partitionBy("batch").parquet(table)
 
 

@@ -18,15 +18,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from durastream.functions.paths import checkpoint_kind, checkpoint_root, utc_date
+from durastream.operators.copies import distinct_copies
 
 KEY = ["bucket", "object_key"]
 VERSION = ["bucket", "object_key", "version_seq"]
 _PAYLOAD = ["is_delete_marker", "version_id", "size_bytes", "etag", "storage_class", "modified_at"]
 
 
-def distinct_versions(versions: DataFrame) -> DataFrame:
-    """One row per version: listing copies removed."""
-    return versions.dropDuplicates(VERSION)
+def distinct_versions(versions: DataFrame, *cols: str) -> DataFrame:
+    """One row per version with the key, ``version_seq`` and ``cols`` (all
+    columns when none are named): listing copies removed."""
+    return distinct_copies(versions, VERSION, cols or None)
 
 
 def null_version_id(version_id: Column) -> Column:
@@ -65,7 +67,7 @@ def live_object_listing(versions: DataFrame) -> DataFrame:
 
 def version_census(versions: DataFrame) -> DataFrame:
     """Versions, data versions and delete markers per bucket."""
-    v = distinct_versions(versions)
+    v = distinct_versions(versions, "is_delete_marker")
     return v.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.count_if(~F.col("is_delete_marker")).alias("n_data"),
@@ -76,7 +78,7 @@ def version_census(versions: DataFrame) -> DataFrame:
 def _flag_live(versions: DataFrame) -> DataFrame:
     """Distinct versions with ``is_live``: the key's latest version and not a
     marker.  The latest seq per key is an aggregate joined back on the key."""
-    v = distinct_versions(versions)
+    v = distinct_versions(versions, "is_delete_marker", "size_bytes")
     top = v.groupBy(*KEY).agg(F.max("version_seq").alias("_top"))
     return v.join(top, KEY).withColumn(
         "is_live", (F.col("version_seq") == F.col("_top")) & ~F.col("is_delete_marker")
@@ -86,7 +88,7 @@ def _flag_live(versions: DataFrame) -> DataFrame:
 def namespace_excess(versions: DataFrame) -> DataFrame:
     """Per bucket, versions that are not live objects: delete markers and
     superseded data, with their bytes.  A clean bucket reports zeros."""
-    v = distinct_versions(versions)
+    v = distinct_versions(versions, "is_delete_marker", "size_bytes")
     per_bucket = v.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("is_delete_marker")).alias("n_markers"),
@@ -176,7 +178,7 @@ def deleted_key_purge_plan(versions: DataFrame) -> DataFrame:
 
     A plan only: nothing is deleted.
     """
-    v = distinct_versions(versions)
+    v = distinct_versions(versions, "version_id", "is_delete_marker")
     deleted = latest_versions(versions).where(F.col("is_delete_marker")).select(*KEY)
     return v.join(deleted, KEY, "left_semi").select(
         *KEY, "version_seq", null_version_id(F.col("version_id")).alias("version_id"),
@@ -191,7 +193,7 @@ def version_history(versions: DataFrame) -> DataFrame:
     marker), found with ``lead`` over the key's versions in ``version_seq``
     order.
     """
-    v = distinct_versions(versions)
+    v = distinct_versions(versions, "is_delete_marker", "size_bytes", "modified_at")
     w = Window.partitionBy(*KEY).orderBy("version_seq")
     nxt = v.withColumn("valid_to", F.lead("modified_at").over(w)).withColumn(
         "_has_next", F.lead(F.lit(True)).over(w).isNotNull()
@@ -205,7 +207,7 @@ def version_history(versions: DataFrame) -> DataFrame:
 def bucket_daily_growth(versions: DataFrame) -> DataFrame:
     """Per bucket and UTC day: versions and markers created, bytes added, and
     the running total of bytes written."""
-    v = distinct_versions(versions).withColumn("day", utc_date(F.col("modified_at")))
+    v = distinct_versions(versions, "is_delete_marker", "size_bytes", "modified_at").withColumn("day", utc_date(F.col("modified_at")))
     daily = v.groupBy("bucket", "day").agg(
         F.count(F.lit(1)).alias("new_versions"),
         F.count_if("is_delete_marker").alias("new_markers"),

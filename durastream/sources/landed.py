@@ -7,34 +7,41 @@ copies, so de-duplication shuffles on that key only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from durastream.functions.records import decode_frame, is_blank
+from durastream.functions.records import RECORD_FIELDS, decode_frame, is_blank
+from durastream.operators.copies import distinct_copies
 
 
-def distinct_lines(landed: DataFrame) -> DataFrame:
-    """One row per ``(file_path, line_no)``: a line delivered twice counts once."""
-    return landed.dropDuplicates(["file_path", "line_no"])
+def distinct_lines(landed: DataFrame, *cols: str) -> DataFrame:
+    """One row per ``(file_path, line_no)`` with ``cols`` (all columns when
+    none are named): a line delivered twice counts once."""
+    return distinct_copies(landed, ["file_path", "line_no"], cols or None)
 
 
-def record_lines(landed: DataFrame) -> DataFrame:
+def record_lines(landed: DataFrame, *cols: str) -> DataFrame:
     """Distinct lines that are not empty or only white space."""
-    return distinct_lines(landed).where(~is_blank(F.col("raw")))
+    return distinct_lines(landed.where(~is_blank(F.col("raw"))), *cols)
 
 
-def decoded_records(landed: DataFrame, keep_raw: bool = False) -> DataFrame:
+def decoded_records(landed: DataFrame, keep_raw: bool = False, fields: Sequence[str] | None = None) -> DataFrame:
     """Decode every non-blank distinct line against the declared schema.
 
     Returns ``file_path, line_no, landed_at`` (and ``raw`` when asked) plus the
-    sixteen declared fields.  Lines are decoded where they are read and
-    de-duplicated afterwards, so the shuffle on ``(file_path, line_no)``
-    carries the short decoded fields that the query uses rather than whole
-    raw lines; repeated deliveries are rare, so decoding them twice is cheap.
+    declared ``fields`` (all sixteen when not given).  Lines are decoded
+    where they are read and de-duplicated afterwards, so the shuffle on
+    ``(file_path, line_no)`` carries only the short decoded fields the query
+    uses rather than whole raw lines; repeated deliveries are rare, so
+    decoding them twice is cheap.
     """
     lines = landed.where(~is_blank(F.col("raw")))
     keep = ["file_path", "line_no", "landed_at"] + (["raw"] if keep_raw else [])
-    return decode_frame(lines, "raw", keep).dropDuplicates(["file_path", "line_no"])
+    decoded = decode_frame(lines, "raw", keep)
+    wanted = list(fields) if fields is not None else RECORD_FIELDS
+    return distinct_copies(decoded, ["file_path", "line_no"], [*keep, *wanted])
 
 
 def decode_lines(lines: DataFrame, column: str = "value") -> DataFrame:
