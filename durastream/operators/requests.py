@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from durastream.functions.paths import split_uri, utc_date, utc_hour, utc_minute, utc_second
 from durastream.operators.copies import distinct_copies
+from durastream.operators.ordered import previous_in_order, running_max
 
 
 def distinct_requests(requests: DataFrame, *cols: str) -> DataFrame:
@@ -168,17 +169,25 @@ def hot_objects(requests: DataFrame, k: int = 10) -> DataFrame:
     return top_k_with_ties(counts, ["run_id"], "n_calls", k, tiebreak=["bucket", "object_key"])
 
 
-def client_sessions(requests: DataFrame, gap_seconds: int = 30) -> DataFrame:
+def client_sessions(requests: DataFrame, gap_seconds: int = 30, bucket_seconds: int = 3600) -> DataFrame:
     """Each client's requests grouped into sessions split by more than
     ``gap_seconds`` of silence (exactly the gap stays in the session).
 
-    Uses Spark's session windows; the window gap is one microsecond longer
-    than ``gap_seconds`` because a session window closes at last event + gap,
-    exclusive.
+    A request opens a session when the client's previous request is more
+    than the gap before it; each request belongs to the latest opening at or
+    before it.  Both look-ups run per (client, hour of ts) with one carry row
+    per (client, hour), so a very busy client is spread over many tasks.
     """
     r = distinct_requests(requests, "client_host", "ts", "status")
-    gap = f"{gap_seconds * 1_000_000 + 1} microseconds"
-    s = r.groupBy("client_host", F.session_window("ts", gap).alias("w")).agg(
+    t = F.unix_micros("ts")
+    order = ["ts", "request_id"]
+    width = bucket_seconds * 1_000_000
+    r = r.withColumn("_t", t)
+    r = previous_in_order(r, ["client_host"], order, "_t", width, t)
+    opens = F.col("prev__t").isNull() | (F.col("_t") - F.col("prev__t") > F.lit(gap_seconds * 1_000_000))
+    r = r.withColumn("_open", F.when(opens, F.col("_t")))
+    r = running_max(r, ["client_host"], order, "_open", width, t, "_session")
+    s = r.groupBy("client_host", "_session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("n_calls"), F.count_if(F.col("status") >= 500).alias("n_errors"),
     )

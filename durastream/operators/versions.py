@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from durastream.functions.paths import checkpoint_kind, checkpoint_root, utc_date
 from durastream.operators.copies import distinct_copies
+from durastream.operators.ordered import next_in_order
 
 KEY = ["bucket", "object_key"]
 VERSION = ["bucket", "object_key", "version_seq"]
@@ -186,21 +187,20 @@ def deleted_key_purge_plan(versions: DataFrame) -> DataFrame:
     )
 
 
-def version_history(versions: DataFrame) -> DataFrame:
+def version_history(versions: DataFrame, seq_bucket_width: int = 1 << 40) -> DataFrame:
     """When each data version of each key was the current one.
 
     ``valid_to`` is the modification time of the key's next version (data or
-    marker), found with ``lead`` over the key's versions in ``version_seq``
-    order.
+    marker) in ``version_seq`` order.  The next version is found inside
+    fixed-width ranges of ``version_seq`` and across range edges through one
+    row per (key, range), so a key with a huge history is spread over many
+    tasks.
     """
     v = distinct_versions(versions, "is_delete_marker", "size_bytes", "modified_at")
-    w = Window.partitionBy(*KEY).orderBy("version_seq")
-    nxt = v.withColumn("valid_to", F.lead("modified_at").over(w)).withColumn(
-        "_has_next", F.lead(F.lit(True)).over(w).isNotNull()
-    )
+    nxt = next_in_order(v, KEY, "version_seq", ["version_seq", "modified_at"], seq_bucket_width)
     return nxt.where(~F.col("is_delete_marker")).select(
         *KEY, "version_seq", "size_bytes", F.col("modified_at").alias("valid_from"),
-        "valid_to", (~F.col("_has_next")).alias("is_current"),
+        F.col("next_modified_at").alias("valid_to"), F.col("next_version_seq").isNull().alias("is_current"),
     )
 
 
