@@ -1,7 +1,7 @@
 """Learned views of the request log: client clusters and request models.
 
 Models use Spark MLlib estimators, which train with distributed passes over
-the data; only model coefficients and the k cluster centres reach the driver.
+the data; only model coefficients and the k cluster centres leave the executors.
 """
 
 from __future__ import annotations
@@ -31,11 +31,11 @@ def api_mix(requests: DataFrame) -> DataFrame:
     )
 
 
-def client_clusters(requests: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def client_clusters(requests: DataFrame, k: int = 4, seed: int = 7, max_iterations: int = 100) -> DataFrame:
     """Cluster client hosts by API mix with k-means and return each host's
     cluster and distance to its cluster's mean vector.
 
-    MLlib's k-means gives the start; Lloyd rounds then run until no host
+    MLlib's k-means gives the start; Lloyd iterations then run until no host
     changes cluster, so every host is in the cluster whose mean is nearest.
     """
     mix = api_mix(requests)
@@ -55,7 +55,7 @@ def client_clusters(requests: DataFrame, k: int = 4, seed: int = 7, max_rounds:
         return best
 
     shared_dir(requests.sparkSession)
-    for _ in range(max_rounds):
+    for _ in range(max_iterations):
         rows = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in feats]).collect()
         centres = {r["cluster"]: [r[f] for f in feats] for r in rows}
         moved = assigned.withColumn("_best", nearest(centres))

@@ -26,11 +26,11 @@ def copy_edges(requests: DataFrame) -> DataFrame:
 def copy_roots(requests: DataFrame) -> DataFrame:
     """For every copy destination, the object its walk of sources ends at.
 
-    Walks advance one source per round, all walks at once, as one join of
+    Walks advance one source per step, all walks at once, as one join of
     the open walks with the edge table.  A walk ends at an object that is no
     copy's destination (its root, depth = steps taken) or when it would
     revisit an object of its own path (root null, depth = distinct objects
-    seen).  Each round's result is checkpointed to the shared folder so the
+    seen).  Each step's result is checkpointed to the shared folder so the
     plan stays short and survives lost executors.
     """
     spark = requests.sparkSession

@@ -2,7 +2,7 @@
 
 Merges are expressed as batch-numbered folders: batch ``n`` writes
 ``<table>/batch=n`` with ``overwrite``, so applying a batch again (a task,
-job or driver retry) replaces its own output instead of adding to it, and
+job or application retry) replaces its own output instead of adding to it, and
 readers of the table folder see the union of all batches.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose results SQL can state.
+"""Expected-result SQL for the jobs whose results SQL can state.
 
 Each file ``sql/<job>.sql`` computes, over the tables registered as views
 under their own names, what the job of that name returns.  The files are
@@ -13,6 +13,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name to reference SQL."""
+def expected_sql() -> dict[str, str]:
+    """Job name to expected-result SQL."""
     return {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}

@@ -146,7 +146,7 @@ def sink_log_entries(spark: SparkSession, table: str) -> DataFrame:
     lists in its per-batch log files ``_spark_metadata/N``.
 
     The log is metadata (one line per data file) that Spark itself reads on
-    the driver; it is read here the same way, through the table's Hadoop
+    the application's main process; it is read here the same way, through the table's Hadoop
     file system, because file sources skip folders named with '_'.
     """
     jvm = spark.sparkContext._jvm

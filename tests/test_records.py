@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from durastream.functions.records import decode_record, is_json_object
 from durastream.plans import records as jobs
-from tests import records_reference as ref
+from tests import records_brute_force as ref
 from tests.compare import normalize
 
 
