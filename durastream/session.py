@@ -29,8 +29,10 @@ def shared_dir(spark: SparkSession) -> str:
     that setting gets a fresh folder of its own, because on a cluster a
     machine-local folder is not visible to the executors.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
     master = spark.sparkContext.master
     if not master.startswith("local"):
