@@ -252,3 +252,34 @@ def manifest_size_mismatch(manifest: DataFrame, versions: DataFrame) -> DataFram
     out = j.select("manifest_id", *KEY, "expected_size", "actual_size",
                    size_ok.alias("size_ok"), etag_ok.alias("etag_ok"))
     return out.where(~F.coalesce(F.col("size_ok"), F.lit(True)) | ~F.coalesce(F.col("etag_ok"), F.lit(True)))
+
+
+_STATE_FILE = r"^(.*?)/state/([0-9]+)/([0-9]+)/([^/]+)$"
+
+
+def state_file_sizes(versions: DataFrame) -> DataFrame:
+    """Live state files per checkpoint root, stateful operator and state
+    partition: delta and snapshot files, bytes, and the partition's share of
+    its operator's state bytes, to size state partitions and spot skew."""
+    key = F.col("object_key")
+    live = live_objects(versions).where(F.regexp_like(key, F.lit(_STATE_FILE)))
+    files = live.select(
+        "bucket",
+        F.regexp_extract(key, _STATE_FILE, 1).alias("root"),
+        F.regexp_extract(key, _STATE_FILE, 2).cast("int").alias("operator_id"),
+        F.regexp_extract(key, _STATE_FILE, 3).cast("int").alias("partition"),
+        F.regexp_extract(key, _STATE_FILE, 4).alias("_name"),
+        "size_bytes",
+    )
+    per_part = files.groupBy("bucket", "root", "operator_id", "partition").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count_if(F.col("_name").endswith(".delta")).alias("n_delta"),
+        F.count_if(F.col("_name").endswith(".snapshot")).alias("n_snapshot"),
+        F.sum("size_bytes").cast("long").alias("total_bytes"),
+    )
+    per_op = per_part.groupBy("bucket", "root", "operator_id").agg(F.sum("total_bytes").alias("_op_bytes"))
+    return per_part.join(per_op, ["bucket", "root", "operator_id"]).select(
+        "bucket", "root", "operator_id", "partition", "n_files", "n_delta", "n_snapshot", "total_bytes",
+        F.try_divide(F.col("total_bytes").cast("double"), F.nullif(F.col("_op_bytes"), F.lit(0)).cast("double"))
+        .alias("share_of_operator"),
+    )

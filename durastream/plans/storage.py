@@ -86,3 +86,7 @@ def live_object_upsert(spark: SparkSession, data_dir: str, replay_batch: int = 0
     return current.where(~F.col("is_delete_marker")).select(
         "bucket", "object_key", "version_seq", "version_id", "size_bytes"
     )
+
+
+def state_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.state_file_sizes(_versions(spark, data_dir))

@@ -9,35 +9,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State store providers by short name; RocksDB keeps large state off the JVM heap.
+STATE_STORES = {
+    "hdfs": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None):
-    """Start queries with ``n`` state partitions.
+def query_settings(spark: SparkSession, settings: dict[str, str]):
+    """Start queries with ``settings`` applied.
 
-    The number of state partitions is fixed when a checkpoint is created and
-    a started query keeps its own copy of the session settings, so the
-    shared session is restored as soon as the query has started.
+    A started query keeps its own copy of the session settings, so the shared
+    session is restored as soon as the query has started.  The number of
+    state partitions and the state store are fixed when a checkpoint is
+    created; later starts take them from the checkpoint.
     """
-    if n is None:
-        yield
-        return
-    old = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    old = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, old)
+        for key, value in old.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run(writer: DataStreamWriter, spark: SparkSession, *, state_parts: int | None = None,
-        available_now: bool = True, timeout: float | None = None) -> StreamingQuery:
+        state_store: str | None = None, available_now: bool = True,
+        timeout: float | None = None) -> StreamingQuery:
     """Run a checkpointed query: process every file available now, then
     stop.  A restart from the same checkpoint reads only what is new, and a
-    restart with nothing new runs no batch.  Errors of the query are raised."""
+    restart with nothing new runs no batch.  Errors of the query are raised.
+
+    ``state_parts`` sets the number of state partitions and ``state_store``
+    ('hdfs' or 'rocksdb') the state store of a new checkpoint; both are left
+    to the session when not given.
+    """
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with state_partitions(spark, state_parts):
+    settings = {}
+    if state_parts is not None:
+        settings[SHUFFLE_PARTITIONS] = str(state_parts)
+    if state_store is not None:
+        settings[STATE_PROVIDER] = STATE_STORES[state_store]
+    with query_settings(spark, settings):
         query = writer.start()
     query.awaitTermination(timeout)
     if query.isActive:
