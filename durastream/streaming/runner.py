@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # State store providers by short name; RocksDB keeps large state off the JVM heap.
 STATE_STORES = {
     "hdfs": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
@@ -49,10 +50,17 @@ def run(writer: DataStreamWriter, spark: SparkSession, *, state_parts: int | Non
     ``state_parts`` sets the number of state partitions and ``state_store``
     ('hdfs' or 'rocksdb') the state store of a new checkpoint; both are left
     to the session when not given.
+
+    A file source lists the files of each batch with a Spark job of one task
+    per path (up to 10,000).  Unless the session sets it, that job is capped
+    at the cluster's default parallelism, so a batch of many small files is
+    listed by a few tasks that each take many paths.
     """
     if available_now:
         writer = writer.trigger(availableNow=True)
     settings = {}
+    if spark.conf.get(LISTING_PARALLELISM, None) in (None, "10000"):
+        settings[LISTING_PARALLELISM] = str(spark.sparkContext.defaultParallelism)
     if state_parts is not None:
         settings[SHUFFLE_PARTITIONS] = str(state_parts)
     if state_store is not None:
