@@ -125,15 +125,22 @@ def excess_by_checkpoint(versions: DataFrame) -> DataFrame:
     )
 
 
-def checkpoint_footprint(versions: DataFrame) -> DataFrame:
-    """Live objects and bytes per checkpoint root and kind of file."""
-    live = live_objects(versions).withColumn("root", checkpoint_root(F.col("object_key")))
-    live = live.where(F.col("root").isNotNull()).withColumn("kind", checkpoint_kind(F.col("object_key")))
-    return live.groupBy("bucket", "root", "kind").agg(
+def footprint(objects: DataFrame) -> DataFrame:
+    """Objects and bytes per checkpoint root and kind of checkpoint file, for
+    any table of ``bucket, object_key, size_bytes`` (an object inventory or
+    the live objects of a listing); keys outside a checkpoint are skipped."""
+    objs = objects.withColumn("root", checkpoint_root(F.col("object_key")))
+    objs = objs.where(F.col("root").isNotNull()).withColumn("kind", checkpoint_kind(F.col("object_key")))
+    return objs.groupBy("bucket", "root", "kind").agg(
         F.count(F.lit(1)).alias("n_objects"), F.sum("size_bytes").cast("long").alias("total_bytes")
     )
 
 
+def checkpoint_footprint(versions: DataFrame) -> DataFrame:
+    """Live objects and bytes per checkpoint root and kind of file."""
+    return footprint(live_objects(versions).select(*KEY, "size_bytes"))
+
+
 def prefix_usage(versions: DataFrame) -> DataFrame:
     """Live objects and bytes under every directory-like prefix.
 
