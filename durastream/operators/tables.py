@@ -72,7 +72,9 @@ def insert_new_keys_backlog(table: str, log: DataFrame, batch_col: str, key: Seq
     first = log.groupBy(*key).agg(F.min(batch_col).alias("_first"))
     fresh = log.join(first, key).where(F.col(batch_col) == F.col("_first")).drop("_first")
     fresh = distinct_copies(fresh, key).withColumnRenamed(batch_col, "batch")
-    fresh.write.mode("overwrite").partitionBy("batch").parquet(table)
+    # Rebalance lets adaptive execution split large batches and merge small
+    # ones, so each batch folder gets a few right-sized files.
+    fresh.hint("rebalance", "batch").write.mode("overwrite").partitionBy("batch").parquet(table)
 
 
 def keep_highest(table: str, batch: DataFrame, batch_no: int, key: Sequence[str], order_col: str) -> None:
@@ -96,7 +98,8 @@ def keep_highest_backlog(table: str, log: DataFrame, batch_col: str, key: Sequen
     key = list(key)
     cols = [c for c in log.columns if c not in key and c not in (batch_col, order_col)]
     top = log.groupBy(*key, batch_col).agg(F.max(F.struct(order_col, *cols)).alias("_v"))
-    top.select(*key, F.col(batch_col).alias("batch"), "_v.*").write.mode("overwrite").partitionBy("batch").parquet(table)
+    out = top.select(*key, F.col(batch_col).alias("batch"), "_v.*")
+    out.hint("rebalance", "batch").write.mode("overwrite").partitionBy("batch").parquet(table)
 
 
 def read_highest(spark, table: str, key: Sequence[str], order_col: str) -> DataFrame:

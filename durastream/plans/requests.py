@@ -121,10 +121,15 @@ def request_log_part_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the request log into a clean table partitioned by UTC day."""
+    """Load the request log into a clean table partitioned by UTC day.
+
+    The rebalance hint lets adaptive execution size the files of each day
+    (splitting busy days, merging quiet ones) instead of every task writing
+    a small file into every day it touches.
+    """
     out = new_work_dir(spark, "request-log")
     clean = ops.clean_requests(_requests(spark, data_dir))
-    clean.write.mode("overwrite").partitionBy("day").parquet(out)
+    clean.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(out)
     back = spark.read.parquet(out)
     return back.select(
         "request_id", F.col("day").cast("date").alias("day"), "run_id", "ts", "api", "bucket",
