@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -60,7 +61,8 @@ def assert_same_rows(spark_df, expected_cols: list[str], expected_rows: list[tup
     assert spark_df.columns == expected_cols, (spark_df.columns, expected_cols)
     got = normalize(tuple(r) for r in spark_df.collect())
     want = normalize(expected_rows)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    missing = [r for r in want if r not in got][:3]
-    extra = [r for r in got if r not in want][:3]
-    assert got == want, f"missing {missing} extra {extra}"
+    if got != want:
+        g, w = Counter(got), Counter(want)
+        missing = list((w - g).elements())[:3]
+        extra = list((g - w).elements())[:3]
+        raise AssertionError(f"{len(got)} rows, expected {len(want)}; missing {missing} extra {extra}")
