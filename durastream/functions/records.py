@@ -17,6 +17,8 @@ whole-stage codegen for batch and streaming reads alike.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -84,32 +86,39 @@ def decode_record(raw: Column) -> Column:
     return _fields(raw, F.from_json(raw, RECORD_SCHEMA, JSON_OPTIONS), is_json_object(raw))
 
 
-def _fields(raw: Column, parsed: Column, ok: Column) -> Column:
-    fields = [F.when(ok, parsed["RecordNumber"]).alias("RecordNumber")]
-    for name in TEXT_FIELDS:
+def _fields(raw: Column, parsed: Column, ok: Column, names: Sequence[str] = RECORD_FIELDS) -> Column:
+    fields = []
+    for name in names:
         value = parsed[name]
+        if name == "RecordNumber":
+            fields.append(F.when(ok, value).alias(name))
+            continue
         looks_numeric = F.regexp_like(value, F.lit(r"^-?[0-9]"))
         exact = F.when(looks_numeric, F.coalesce(_number_as_written(raw, name), value)).otherwise(value)
         fields.append(F.when(ok, exact).alias(name))
     return F.struct(*fields)
 
 
-def decode_frame(df: DataFrame, column: str, keep: list[str]) -> DataFrame:
-    """``keep`` columns of ``df`` plus the sixteen declared fields decoded
-    from the JSON text in ``column``.
+def decode_frame(df: DataFrame, column: str, keep: Sequence[str],
+                 fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """``keep`` columns of ``df`` plus the declared ``fields`` (all sixteen by
+    default) decoded from the JSON text in ``column``.
 
     The parse and the validity check are computed in their own projection,
-    so each line is parsed once however many fields read from it.
+    so each line is parsed once however many fields read from it, and the
+    parse schema holds only the fields asked for.
     """
+    keep, fields = list(keep), list(fields)
+    schema = StructType([RECORD_SCHEMA[name] for name in fields])
     raw = F.col(column)
     staged = df.select(
         *keep, raw.alias("_raw"),
-        F.from_json(raw, RECORD_SCHEMA, JSON_OPTIONS).alias("_parsed"),
+        F.from_json(raw, schema, JSON_OPTIONS).alias("_parsed"),
         is_json_object(raw).alias("_ok"),
     )
-    record = _fields(F.col("_raw"), F.col("_parsed"), F.col("_ok"))
+    record = _fields(F.col("_raw"), F.col("_parsed"), F.col("_ok"), fields)
     return staged.select(*keep, record.alias("_r")).select(
-        *keep, *[F.col(f"_r.{name}").alias(name) for name in RECORD_FIELDS]
+        *keep, *[F.col(f"_r.{name}").alias(name) for name in fields]
     )
 
 

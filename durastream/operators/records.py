@@ -18,7 +18,7 @@ def keyed_count(df: DataFrame, *keys: str) -> DataFrame:
 
 def state_zip_counts(landed: DataFrame) -> DataFrame:
     """Decoded records per (State, Zipcode) over all landed files."""
-    return keyed_count(decoded_records(landed, fields=["State", "Zipcode"]), "State", "Zipcode")
+    return keyed_count(decoded_records(landed, fields=["State", "Zipcode"], with_landed_at=False), "State", "Zipcode")
 
 
 def state_city_zip_rollup(landed: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def state_city_zip_rollup(landed: DataFrame) -> DataFrame:
 
     ``level`` tells a subtotal (fewer grouping columns) from a null data value.
     """
-    recs = decoded_records(landed, fields=["State", "City", "Zipcode"])
+    recs = decoded_records(landed, fields=["State", "City", "Zipcode"], with_landed_at=False)
     rolled = recs.rollup("State", "City", "Zipcode").agg(
         F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid")
     )
@@ -37,7 +37,7 @@ def state_city_zip_rollup(landed: DataFrame) -> DataFrame:
 def quarantine_split(landed: DataFrame) -> DataFrame:
     """Every non-blank line with its decoded fields and, for lines that cannot
     be ingested, a ``reason``: 'malformed' or 'bad_type'."""
-    recs = decoded_records(landed, keep_raw=True)
+    recs = decoded_records(landed, keep_raw=True, with_landed_at=False)
     return recs.withColumn("reason", line_problem(F.col("raw"), F.col("RecordNumber")))
 
 
@@ -93,7 +93,7 @@ def zip_first_seen(landed: DataFrame) -> DataFrame:
 def consistency_check(landed: DataFrame) -> DataFrame:
     """Zip codes whose records spell the city differently or name more than
     one state."""
-    recs = decoded_records(landed, fields=["Zipcode", "City", "State"]).where(F.col("Zipcode").isNotNull())
+    recs = decoded_records(landed, fields=["Zipcode", "City", "State"], with_landed_at=False).where(F.col("Zipcode").isNotNull())
     return (
         recs.groupBy("Zipcode")
         .agg(
@@ -109,7 +109,9 @@ def consistency_check(landed: DataFrame) -> DataFrame:
 def location_parts(landed: DataFrame) -> DataFrame:
     """Split each record's Location code at its first three '-' and check the
     parts against the record's own fields."""
-    recs = decoded_records(landed, fields=["Location", "WorldRegion", "Country", "State", "City"]).where(
+    recs = decoded_records(
+        landed, fields=["Location", "WorldRegion", "Country", "State", "City"], with_landed_at=False
+    ).where(
         F.col("Location").isNotNull()
     )
     parts = F.split(F.col("Location"), "-", 4)
@@ -159,7 +161,9 @@ def file_profile(landed: DataFrame) -> DataFrame:
 def zip_distinct_by_state(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per state: exact record count and a HyperLogLog++ estimate of its
     distinct zip codes (relative standard deviation ``rsd``)."""
-    recs = decoded_records(landed, fields=["State", "Zipcode"]).where(F.col("State").isNotNull())
+    recs = decoded_records(landed, fields=["State", "Zipcode"], with_landed_at=False).where(
+        F.col("State").isNotNull()
+    )
     return recs.groupBy("State").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.approx_count_distinct("Zipcode", rsd).alias("approx_zips"),

@@ -13,7 +13,7 @@ from durastream.sources.landed import decoded_records
 
 def landed_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank landed line decoded against the declared schema."""
-    recs = decoded_records(read_table(spark, data_dir, "landed_lines"))
+    recs = decoded_records(read_table(spark, data_dir, "landed_lines"), with_landed_at=False)
     return recs.select("file_path", "line_no", *RECORD_FIELDS)
 
 

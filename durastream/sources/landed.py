@@ -27,25 +27,28 @@ def record_lines(landed: DataFrame, *cols: str) -> DataFrame:
     return distinct_lines(landed.where(~is_blank(F.col("raw"))), *cols)
 
 
-def decoded_records(landed: DataFrame, keep_raw: bool = False, fields: Sequence[str] | None = None) -> DataFrame:
+def decoded_records(landed: DataFrame, keep_raw: bool = False, fields: Sequence[str] | None = None,
+                    with_landed_at: bool = True) -> DataFrame:
     """Decode every non-blank distinct line against the declared schema.
 
-    Returns ``file_path, line_no, landed_at`` (and ``raw`` when asked) plus the
-    declared ``fields`` (all sixteen when not given).  Lines are decoded
-    where they are read and de-duplicated afterwards, so the shuffle on
-    ``(file_path, line_no)`` carries only the short decoded fields the query
-    uses rather than whole raw lines; repeated deliveries are rare, so
-    decoding them twice is cheap.
+    Returns ``file_path, line_no`` (with ``landed_at`` and ``raw`` when
+    asked) plus the declared ``fields`` (all sixteen when not given).  Lines
+    are decoded where they are read, parsing only the fields asked for, and
+    de-duplicated afterwards, so the shuffle on ``(file_path, line_no)``
+    carries only the short decoded fields the query uses rather than whole
+    raw lines; repeated deliveries are rare, so decoding them twice is cheap.
     """
     lines = landed.where(~is_blank(F.col("raw")))
-    keep = ["file_path", "line_no", "landed_at"] + (["raw"] if keep_raw else [])
-    decoded = decode_frame(lines, "raw", keep)
+    keep = ["file_path", "line_no"] + (["landed_at"] if with_landed_at else []) + (["raw"] if keep_raw else [])
     wanted = list(fields) if fields is not None else RECORD_FIELDS
+    decoded = decode_frame(lines, "raw", keep, wanted)
     return distinct_copies(decoded, ["file_path", "line_no"], [*keep, *wanted])
 
 
-def decode_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+def decode_lines(lines: DataFrame, column: str = "value", fields: Sequence[str] | None = None) -> DataFrame:
     """Decode a DataFrame of raw JSON lines (batch or streaming), dropping
-    blank lines, into the sixteen declared fields plus the other columns."""
+    blank lines, into the declared ``fields`` (all sixteen when not given)
+    plus the other columns."""
     others = [c for c in lines.columns if c != column]
-    return decode_frame(lines.where(~is_blank(F.col(column))), column, others)
+    wanted = list(fields) if fields is not None else RECORD_FIELDS
+    return decode_frame(lines.where(~is_blank(F.col(column))), column, others, wanted)

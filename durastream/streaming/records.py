@@ -9,7 +9,7 @@ the checkpoint, so a restart reads only files it has not seen.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +38,11 @@ def read_record_lines(spark: SparkSession, landing: str, max_files_per_trigger:
     return lines.select("file_path", (F.col("_i") + 1).cast("int").alias("line_no"), "raw")
 
 
-def read_records(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of decoded records: ``file_path, line_no`` and the sixteen
-    declared fields; blank lines give no row."""
-    return decode_lines(read_record_lines(spark, landing, max_files_per_trigger), "raw")
+def read_records(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+                 fields: Sequence[str] | None = None) -> DataFrame:
+    """A stream of decoded records: ``file_path, line_no`` and the declared
+    ``fields`` (all sixteen when not given); blank lines give no row."""
+    return decode_lines(read_record_lines(spark, landing, max_files_per_trigger), "raw", fields)
 
 
 def keyed_count(records: DataFrame, *keys: str) -> DataFrame:
@@ -81,14 +82,14 @@ def write_console(counts: DataFrame, checkpoint: str, num_rows: int = 30) -> Dat
 def zip_counts(spark: SparkSession, landing: str, checkpoint: str, snapshots: str) -> DataStreamWriter:
     """The restartable zip-code count: records per Zipcode text, emitted
     whole after every batch as a snapshot."""
-    records = read_records(spark, landing).select("Zipcode")
+    records = read_records(spark, landing, fields=["Zipcode"]).select("Zipcode")
     return write_complete_snapshots(keyed_count(records, "Zipcode"), checkpoint, snapshots)
 
 
 def zip_top_k(spark: SparkSession, landing: str, checkpoint: str, out: str, k: int = 10) -> DataStreamWriter:
     """After every batch, the k most frequent non-null zip codes so far,
     ranked with ties (rank = 1 + zip codes with a larger count)."""
-    records = read_records(spark, landing).select("Zipcode").where(F.col("Zipcode").isNotNull())
+    records = read_records(spark, landing, fields=["Zipcode"]).select("Zipcode").where(F.col("Zipcode").isNotNull())
 
     def top(df: DataFrame) -> DataFrame:
         return top_k_with_ties(df, [], "count", k, tiebreak=["Zipcode"])
@@ -98,7 +99,7 @@ def zip_top_k(spark: SparkSession, landing: str, checkpoint: str, out: str, k: i
 
 def project_zipcodes(spark: SparkSession, landing: str, checkpoint: str, table: str) -> DataStreamWriter:
     """Project every decoded record to its Zipcode and append to a table."""
-    records = read_records(spark, landing).select("Zipcode")
+    records = read_records(spark, landing, fields=["Zipcode"]).select("Zipcode")
     return append_atomic(records, table, checkpoint)
 
 
@@ -127,7 +128,9 @@ def validated_append(spark: SparkSession, landing: str, checkpoint: str, table:
     """Append the record stream one file per batch; a batch holding a record
     without a Zipcode (an unreadable line included) fails whole and stops
     the stream, naming the file."""
-    records = read_records(spark, landing, max_files_per_trigger=1).select("file_path", "line_no", "Zipcode")
+    records = read_records(spark, landing, max_files_per_trigger=1, fields=["Zipcode"]).select(
+        "file_path", "line_no", "Zipcode"
+    )
     checked = require(
         records, F.col("Zipcode").isNotNull(),
         F.concat(F.lit("record without Zipcode in "), F.col("file_path"), F.lit(" line "),
