@@ -170,14 +170,14 @@ def hot_objects(requests: DataFrame, k: int = 10) -> DataFrame:
     return top_k_with_ties(counts, ["run_id"], "n_calls", k, tiebreak=["bucket", "object_key"])
 
 
-def client_sessions(requests: DataFrame, gap_seconds: int = 30, bucket_seconds: int = 3600) -> DataFrame:
+def client_sessions(requests: DataFrame, gap_seconds: int = 30, bucket_seconds: int = 60) -> DataFrame:
     """Each client's requests grouped into sessions split by more than
     ``gap_seconds`` of silence (exactly the gap stays in the session).
 
     A request opens a session when the client's previous request is more
     than the gap before it; each request belongs to the latest opening at or
-    before it.  Both look-ups run per (client, hour of ts) with one carry row
-    per (client, hour), so a very busy client is spread over many tasks.
+    before it.  Both look-ups run per (client, minute of ts) with one carry row
+    per (client, minute), so a very busy client is spread over many tasks.
     """
     r = distinct_requests(requests, "client_host", "ts", "status")
     t = F.unix_micros("ts")
@@ -317,7 +317,7 @@ def run_summary(runs: DataFrame, requests: DataFrame) -> DataFrame:
                     F.col("ended_at").isNull().alias("aborted"), *counts)
 
 
-def version_at_request(requests: DataFrame, versions: DataFrame) -> DataFrame:
+def version_at_request(requests: DataFrame, versions: DataFrame, bucket_micros: int = 60_000_000) -> DataFrame:
     """For each object read or existence check, the version of the object
     current at the request's time: the highest version_seq among versions
     modified at or before it."""
@@ -326,7 +326,7 @@ def version_at_request(requests: DataFrame, versions: DataFrame) -> DataFrame:
     ).select("request_id", "bucket", "object_key", "ts", "status", "api")
     v = distinct_versions(versions, "is_delete_marker", "modified_at")
     out = asof_latest(reads, v, ["bucket", "object_key"], "ts", "modified_at",
-                      "version_seq", ["is_delete_marker"])
+                      "version_seq", ["is_delete_marker"], bucket_micros)
     return out.select("request_id", "bucket", "object_key", "ts", "status", "api",
                       "version_seq", "is_delete_marker")
 
