@@ -20,12 +20,13 @@ STATE_STORES = {
 
 @contextmanager
 def query_settings(spark: SparkSession, settings: dict[str, str]):
-    """Start queries with ``settings`` applied.
+    """Run queries with ``settings`` applied, restoring the session after.
 
-    A started query keeps its own copy of the session settings, so the shared
-    session is restored as soon as the query has started.  The number of
-    state partitions and the state store are fixed when a checkpoint is
-    created; later starts take them from the checkpoint.
+    A started query plans its batches with its own copy of the session
+    settings, but a file source lists each batch's files through the session
+    that read the stream, so the settings stay applied until the run ends.
+    The number of state partitions and the state store are fixed when a
+    checkpoint is created; later starts take them from the checkpoint.
     """
     old = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
@@ -67,9 +68,9 @@ def run(writer: DataStreamWriter, spark: SparkSession, *, state_parts: int | Non
         settings[STATE_PROVIDER] = STATE_STORES[state_store]
     with query_settings(spark, settings):
         query = writer.start()
-    query.awaitTermination(timeout)
-    if query.isActive:
-        query.stop()
+        query.awaitTermination(timeout)
+        if query.isActive:
+            query.stop()
     exc = query.exception()
     if exc is not None:
         raise exc
