@@ -32,7 +32,8 @@ def copy_roots(requests: DataFrame) -> DataFrame:
     copy's destination (its root, depth = steps taken) or when it would
     revisit an object of its own path (root null, depth = distinct objects
     seen).  Each step's result is checkpointed to the shared folder so the
-    plan stays short and survives lost executors.
+    plan stays short and survives lost executors; the edge table is
+    partitioned by key once and reused by every step.
     """
     spark = requests.sparkSession
     shared_dir(spark)
@@ -41,7 +42,9 @@ def copy_roots(requests: DataFrame) -> DataFrame:
         F.col("dst").alias("start"), F.col("src").alias("cur"), F.array(F.col("dst")).alias("path")
     )
     done = []
-    nexts = edges.select(F.col("dst").alias("cur"), F.col("src").alias("nxt"))
+    # Hash-partitioned by key once, so each step shuffles only the open walks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    nexts = edges.select(F.col("dst").alias("cur"), F.col("src").alias("nxt")).repartition(parts, "cur").checkpoint()
     while True:
         step = walks.join(nexts, "cur", "left")
         cycle = F.array_contains(F.col("path"), F.col("cur"))
