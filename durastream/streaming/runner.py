@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BATCH_FOLDER = re.compile(r"/batch_id=([0-9]+)/")
 # State store providers by short name; RocksDB keeps large state off the JVM heap.
 STATE_STORES = {
     "hdfs": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
@@ -83,8 +85,15 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
+def last_batch_id(df: DataFrame) -> int | None:
+    """The highest ``batch_id=N`` folder among the files of ``df``, taken
+    from the file listing rather than a scan of every batch."""
+    ids = {int(m.group(1)) for f in df.inputFiles() if (m := _BATCH_FOLDER.search(f))}
+    return max(ids) if ids else None
+
+
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The output of the highest batch in a folder of ``batch_id=N`` outputs."""
+    """The output of the highest batch in a folder of ``batch_id=N`` outputs;
+    partition pruning reads only that batch's files."""
     df = read_batches(spark, path)
-    last = df.agg(F.max("batch_id")).scalar()
-    return df.where(F.col("batch_id") == last)
+    return df.where(F.col("batch_id") == F.lit(last_batch_id(df)))
