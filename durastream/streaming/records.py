@@ -149,8 +149,9 @@ def sink_log_entries(spark: SparkSession, table: str) -> DataFrame:
     lists in its per-batch log files ``_spark_metadata/N``.
 
     The log is metadata (one line per data file) that Spark itself reads on
-    the application's main process; it is read here the same way, through the table's Hadoop
-    file system, because file sources skip folders named with '_'.
+    the application's main process; it is read here the same way, one whole
+    log file at a time through the table's Hadoop file system, because batch
+    reads skip everything under a ``_spark_metadata`` folder.
     """
     jvm = spark.sparkContext._jvm
     log_dir = jvm.org.apache.hadoop.fs.Path(f"{table}/_spark_metadata")
@@ -161,15 +162,11 @@ def sink_log_entries(spark: SparkSession, table: str) -> DataFrame:
         if not name.isdigit():
             continue
         stream = fs.open(status.getPath())
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         try:
-            line = reader.readLine()
-            while line is not None:
-                if line.startswith("{"):
-                    entries.append((line, int(name)))
-                line = reader.readLine()
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
-            reader.close()
+            stream.close()
+        entries.extend((line, int(name)) for line in text.splitlines() if line.startswith("{"))
     log = spark.createDataFrame(entries, "entry string, batch_id long")
     return log.select(F.get_json_object("entry", "$.path").alias("path"), "batch_id")
 
@@ -179,17 +176,24 @@ def _same_file(path):
     return F.regexp_replace(path, r"^file:/*", "/")
 
 
-def read_committed(spark: SparkSession, table: str, with_batch_id: bool = False) -> DataFrame:
+def read_committed(spark: SparkSession, table: str, with_batch_id: bool = False,
+                   max_broadcast_files: int = 100_000) -> DataFrame:
     """Read a file-sink table as its readers see it: only files its commit log
     lists.  With ``with_batch_id``, each row also gets the batch that wrote it,
     from the log file ``_spark_metadata/N`` that lists its data file (entries
-    already folded into a compacted log keep a null batch_id)."""
+    already folded into a compacted log keep a null batch_id).
+
+    The log has one row per data file; it is broadcast when it holds at most
+    ``max_broadcast_files`` files and joined by path with a shuffle beyond.
+    """
     data = spark.read.parquet(table)
     if not with_batch_id:
         return data
     log = sink_log_entries(spark, table).select(_same_file(F.col("path")).alias("_path"), "batch_id")
     rows = data.withColumn("_path", _same_file(F.col("_metadata.file_path")))
-    return rows.join(F.broadcast(log), "_path", "left").drop("_path")
+    if log.count() <= max_broadcast_files:
+        log = F.broadcast(log)
+    return rows.join(log, "_path", "left").drop("_path")
 
 
 def write_by_batch(records: DataFrame, out: str, checkpoint: str,
