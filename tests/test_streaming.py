@@ -144,3 +144,11 @@ def test_first_deliveries(spark, dirs):
     run(rq.first_deliveries(stream, dirs["out"], dirs["checkpoint"]), spark, state_parts=2)
     got = sorted(r.request_id for r in rs.read_committed(spark, dirs["out"]).collect())
     assert got == ["r1", "r2"]
+
+
+def test_latest_batch_orders_batch_ids_as_numbers(spark, dirs):
+    out = dirs["out"]
+    for batch_id in (2, 9, 10):
+        spark.createDataFrame([(batch_id,)], "v int").write.parquet(f"{out}/batch_id={batch_id}")
+    got = latest_batch(spark, out)
+    assert [(r.v, r.batch_id) for r in got.collect()] == [(10, 10)]
