@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from durastream.llm import bpe, phrase_index, quality_rules, token_counts
+from durastream.llm import bpe, near_duplicates, phrase_index, quality_rules, token_counts
 from durastream.llm.frames import saved
 from durastream.session import read_table
 
@@ -57,3 +57,10 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     codes = bpe.encoded(F.col("text"), tokenizer_file("word_bpe_49k.json"))
     return documents.select("doc_id", codes.alias("codes")).select("doc_id", "codes.*")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its group of near duplicates: the smallest doc_id of the group, and the group's size."""
+    groups = saved(near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents")), "document-groups")
+    sizes = groups.groupBy("component").agg(F.min("key").alias("group_id"), F.count("*").alias("group_size"))
+    return groups.join(sizes, "component").select(F.col("key").alias("doc_id"), "group_id", "group_size")
