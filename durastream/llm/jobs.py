@@ -7,8 +7,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from durastream.llm import bpe, near_duplicates, phrase_index, quality_rules, token_counts
-from durastream.llm.frames import saved
+from durastream.llm import bpe, html_text, language_id, near_duplicates, phrase_index, quality_classifier, quality_rules, token_counts, toxicity
+from durastream.llm.frames import fold, saved
+from durastream.llm.hashed_text import sample_of_about
 from durastream.session import read_table
 
 
@@ -64,3 +65,49 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = saved(near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents")), "document-groups")
     sizes = groups.groupBy("component").agg(F.min("key").alias("group_id"), F.count("*").alias("group_size"))
     return groups.join(sizes, "component").select(F.col("key").alias("doc_id"), "group_id", "group_size")
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learns from the documents of folds 0 and 2 of three; the labels of fold 1 stay unseen."""
+    learned = fold("doc_id", 3) != 1
+    known = labels.where(learned & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    texts = documents.where(learned).select("doc_id", "text")
+    return toxicity.fit(texts.join(known.where("toxic = 1"), "doc_id", "left_semi"), texts, prior)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, and whether it is 0.7 or more."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity_model(documents, labels)
+    scored = documents.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), model.scores(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of good quality for each document, and whether it is 0.3 or more.
+
+    The labels of fold 0 of five stay unseen.
+    """
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    known = labels.where((fold("doc_id", 5) != 0) & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("good")).distinct()
+    chosen = sample_of_about(known, "doc_id", quality_classifier.Training.texts, known.count())
+    model = quality_classifier.fit(documents.select("doc_id", "text").join(chosen, "doc_id"))
+    scored = documents.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), model.scores(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document by its text.  The languages of fold 0 of five stay unseen."""
+    documents = read_table(spark, data_dir, "documents")
+    learned = (fold("doc_id", 5) != 0) & F.col("lang").isNotNull() & F.col("text").isNotNull()
+    model = language_id.fit(documents.where(learned).select("text", "lang"))
+    found = documents.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), model.predictions(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages")
+    found = pages.select("page_id", "url", html_text.main_texts(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -12,13 +12,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from durastream.llm import texts as tx
 from durastream.llm.components import components
 from durastream.llm.frames import saved
+from durastream.llm.hashed_text import WordTable, mixed
 
 #: Words in less than this share of the documents weigh alike, so the table of the others has a bounded size:
 #: at most the mean number of distinct words of a document, divided by this share.
@@ -34,21 +34,6 @@ class Method:
     rows: int = 8
 
 
-def mixed(values: np.ndarray, seed: int) -> np.ndarray:
-    """Well-mixed 64-bit numbers from others."""
-    x = (values + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(29)
-    x *= np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
-
-
-def _words(texts: tx.Texts) -> tuple[tx.Runs, np.ndarray, np.ndarray]:
-    """The words, the number of each, and a hash of each number's word."""
-    words = texts.runs(tx.LETTERS_AND_DIGITS, lower=True)
-    ids, distinct = words.ids()
-    return words, ids, pd.util.hash_array(distinct.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-
-
 @dataclass
 class WordWeights:
     """Weights from 1, for a word in every document, to 2, for all words below ``COMMON_SHARE``."""
@@ -69,9 +54,9 @@ def word_weights(documents: DataFrame, text: str) -> WordWeights:
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.slices(batch.column(0), 4 * tx.SLICE_BYTES):
-                words, ids, hashes = _words(tx.Texts(part))
-                once = np.unique(words.text * len(hashes) + ids) % max(len(hashes), 1)
-                yield pa.RecordBatch.from_pydict({"word": hashes.astype(np.int64), "documents": np.bincount(once, minlength=len(hashes))})
+                words = WordTable.of(tx.Texts(part))
+                _, once = words.once()
+                yield pa.RecordBatch.from_pydict({"word": words.hashes.astype(np.int64), "documents": np.bincount(once, minlength=len(words.hashes))})
 
     total = max(documents.count(), 1)
     counts = documents.select(text).mapInArrow(frequencies, "word long, documents long").groupBy("word").agg(F.sum("documents").alias("documents"))
@@ -94,7 +79,8 @@ class Shingles:
     def of(cls, part: pa.Array, size: int, common: WordWeights) -> "Shingles":
         """A text of fewer words than ``size`` is one shingle; a text without words has none."""
         texts = tx.Texts(part)
-        words, ids, hashes = _words(texts)
+        table = WordTable.of(texts)
+        words, ids, hashes = table.runs, table.ids, table.hashes
         word_weight = common.of(hashes)[ids]
         hashes = np.append(hashes[ids], np.zeros(size, np.uint64))
         ends = words.first[1:][words.text]

@@ -113,7 +113,8 @@ def slices(array: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
-_ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
+_ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
+_ARROW_TYPES |= {f"array<{name}>": pa.list_(kind) for name, kind in _ARROW_TYPES.items()}
 
 
 def by_slice(array: pa.Array, work: Callable[[pa.Array], dict[str, object]], fields: dict[str, str], max_bytes: int = SLICE_BYTES) -> pa.Array:
