@@ -66,16 +66,12 @@ class Page:
     def __init__(self, source: str):
         self.pieces: list[str | None] = []
         self.nodes = [Node("", 0, False, 0)]
-        self.title = ""
-        self.links: list[str] = []
         stack, at, raw = [0], 0, None
         for match in _MARKUP.finditer(source):
             closing, tag = match[1], (match[2] or "").lower()
             if raw:
                 if not (closing and tag == raw):
                     continue
-                if raw == "title" and not self.title:
-                    self.title = " ".join(html.unescape(source[at : match.start()]).split())
                 at, raw = match.end(), None
                 continue
             self._text(source[at : match.start()], stack[-1])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import html
 import json
 import re
 import uuid
@@ -16,10 +17,13 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from durastream.llm.html_text import Page
-
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 _LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
+#: What is not shown as text: comments, declarations and these elements with all they hold.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|svg|select|textarea)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+_INLINE = re.compile(r"</?(?:a|abbr|b|bdi|bdo|big|cite|code|del|dfn|em|font|i|ins|kbd|mark|q|s|small|span|strong|sub|sup|time|tt|u|var|wbr)(?:\s[^>]*)?/?>", re.I)
+_TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _FIELDS = ("record_id", "record_type", "content_type", "block", "block_digest", "payload_digest")
 
 
@@ -35,6 +39,12 @@ def http_message(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, headers, body
 
 
+def plain_text(page: str) -> str:
+    """All shown text of a page, menus included, with a line for each block."""
+    text = html.unescape(_TAG.sub("\n", _INLINE.sub("", _HIDDEN.sub("", page).replace("\n", " "))))
+    return "\n".join([" ".join(words) for line in text.split("\n") if (words := line.split())])
+
+
 def derived(record_id: str | None, block: bytes | None) -> list[tuple[str, ...]]:
     """The metadata and the conversion record of one response, as values of ``_FIELDS``."""
     status, headers, body = http_message(block or b"")
@@ -45,9 +55,10 @@ def derived(record_id: str | None, block: bytes | None) -> list[tuple[str, ...]]
     except LookupError:  # a made-up character set
         text = body.decode("utf-8", "replace")
     is_html = "html" in content_type.lower()
-    page = Page(text) if is_html else None
-    plain = "\n".join(page.blocks(page.nodes[0])) if page else text if content_type.lower().startswith("text/") else ""
-    about = {"status": status, "headers": headers, "title": page.title if page else "", "links": ["".join(found) for found in _LINK.findall(text)] if page else []}
+    plain = plain_text(text) if is_html else text if content_type.lower().startswith("text/") else ""
+    title = _TITLE.search(text) if is_html else None
+    links = [html.unescape("".join(found)) for found in _LINK.findall(text)] if is_html else []
+    about = {"status": status, "headers": headers, "title": " ".join(html.unescape(title[1]).split()) if title else "", "links": links}
     payload = digest(body)
     records = (("metadata", "application/json", json.dumps(about, ensure_ascii=False)), ("conversion", "text/plain; charset=utf-8", plain))
     name = lambda kind: f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id}#{kind}')}"
