@@ -128,9 +128,9 @@ def keep_good(documents: DataFrame, host: str = "source", text: str = "text", ru
     The texts are tested twice, once for the hosts' figures and once to choose, so that no copy of
     the corpus is written.
     """
-    failed = free_name(documents, "failed")
-    narrow = documents.select(F.col(host).alias("host"), rules.failed(text_counts(F.col(text))).alias("failed"))
+    counts = free_name(documents, "counts")
+    tested = documents.withColumn(counts, text_counts(F.col(text)))
+    narrow = tested.select(F.col(host).alias("host"), rules.failed(F.col(counts)).alias("failed"))
     rejected = saved(host_verdicts(narrow, "host", "failed", rules).where("host_rejected").select("host"), "rejected-hosts")
-    tested = documents.withColumn(failed, rules.failed(text_counts(F.col(text))))
-    good = tested.where(~F.col(failed)).drop(failed)
+    good = tested.where(~rules.failed(F.col(counts))).drop(counts)
     return good.join(rejected, good[host] == rejected["host"], "left_anti")
