@@ -54,7 +54,7 @@ class WordTable:
         padded[np.arange(cuts[-1]) + 2 * np.repeat(np.arange(len(self.strings)), np.diff(cuts)) + 1] = np.frombuffer(data, np.uint8)[: cuts[-1]]
         words, codes = [np.arange(len(self.hashes))], [mixed(self.hashes, 1)]
         for size in sizes:
-            inside = np.flatnonzero(word[size - 1 :] == word[: len(word) - size + 1])
+            inside = np.flatnonzero(word[size - 1 :] == word[: max(len(word) - size + 1, 0)])
             code = np.zeros(len(inside), np.uint64)
             for place in range(size):
                 code = code * np.uint64(257) + padded[inside + place]
