@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A client-written target: optional lower-case s3 scheme, one optional '/',
-# then a bucket without ':' and a non-empty key.
-URI_PATTERN = r"^(?:s3a://|s3n://|s3://)?/?([^/:]+)/(.+)$"
+# then a bucket without ':' and a non-empty key, which may hold line breaks.
+URI_PATTERN = r"(?s)^(?:s3a://|s3n://|s3://)?/?([^/:]+)/(.+)$"
 
 # Whitespace removed around client-written targets and record text.
 WHITESPACE_CLASS = r"[\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u001c-\u001f]"

@@ -47,8 +47,11 @@ JSON_OPTIONS = {
 
 # JSON insignificant white space.
 _JSON_WS = "[ \\t\\r\\n]*"
-# A JSON number token as written.
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# A JSON number token, after anything that is not one; strings are passed over whole.
+_NEXT_NUMBER = (
+    r'(\G(?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+)
 
 
 def is_blank(raw: Column) -> Column:
@@ -57,9 +60,14 @@ def is_blank(raw: Column) -> Column:
 
 
 def is_json_value(text: Column) -> Column:
-    """True when the text is exactly one complete JSON value of any type."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS)
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    """True when the text is exactly one complete JSON value of any type.
+
+    The parser stops at the end of an array, so a mark of the line's own
+    must still follow the value.
+    """
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", JSON_OPTIONS)
+    return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == mark), F.lit(False))
 
 
 def is_json_object(raw: Column) -> Column:
@@ -68,11 +76,10 @@ def is_json_object(raw: Column) -> Column:
     return F.regexp_like(raw, F.lit(f"^{_JSON_WS}\\{{")) & is_json_value(raw)
 
 
-def _number_as_written(raw: Column, field: str) -> Column:
-    """The text of a number token given for ``field``, or null if the field
-    does not hold a number."""
-    pattern = f'"{field}"{_JSON_WS}:{_JSON_WS}({_NUMBER}){_JSON_WS}[,}}]'
-    return F.nullif(F.regexp_extract(raw, pattern, 1), F.lit(""))
+def quote_numbers(raw: Column) -> Column:
+    """The JSON text with every number put in quotes, so that parsing it as
+    text keeps the number as written."""
+    return F.regexp_replace(raw, _NEXT_NUMBER, '$1"$2"')
 
 
 def decode_record(raw: Column) -> Column:
@@ -83,19 +90,20 @@ def decode_record(raw: Column) -> Column:
     :func:`decode_frame` on DataFrames: it parses each line once, whereas
     this single expression repeats the parse inside every field's branch.
     """
-    return _fields(raw, F.from_json(raw, RECORD_SCHEMA, JSON_OPTIONS), is_json_object(raw))
+    parsed, exact = (F.from_json(text, RECORD_SCHEMA, JSON_OPTIONS) for text in (raw, quote_numbers(raw)))
+    return _fields(parsed, exact, is_json_object(raw))
 
 
-def _fields(raw: Column, parsed: Column, ok: Column, names: Sequence[str] = RECORD_FIELDS) -> Column:
+def _fields(parsed: Column, exact: Column, ok: Column, names: Sequence[str] = RECORD_FIELDS) -> Column:
+    """The declared fields from the line as it is (``parsed``) and with its
+    numbers in quotes (``exact``), which would also change an object given
+    for a text field."""
     fields = []
     for name in names:
         value = parsed[name]
-        if name == "RecordNumber":
-            fields.append(F.when(ok, value).alias(name))
-            continue
-        looks_numeric = F.regexp_like(value, F.lit(r"^-?[0-9]"))
-        exact = F.when(looks_numeric, F.coalesce(_number_as_written(raw, name), value)).otherwise(value)
-        fields.append(F.when(ok, exact).alias(name))
+        if name != "RecordNumber":
+            value = F.when(F.regexp_like(value, F.lit(r"^[\[{]")), value).otherwise(exact[name])
+        fields.append(F.when(ok, value).alias(name))
     return F.struct(*fields)
 
 
@@ -112,11 +120,12 @@ def decode_frame(df: DataFrame, column: str, keep: Sequence[str],
     schema = StructType([RECORD_SCHEMA[name] for name in fields])
     raw = F.col(column)
     staged = df.select(
-        *keep, raw.alias("_raw"),
+        *keep,
         F.from_json(raw, schema, JSON_OPTIONS).alias("_parsed"),
+        F.from_json(quote_numbers(raw), schema, JSON_OPTIONS).alias("_exact"),
         is_json_object(raw).alias("_ok"),
     )
-    record = _fields(F.col("_raw"), F.col("_parsed"), F.col("_ok"), fields)
+    record = _fields(F.col("_parsed"), F.col("_exact"), F.col("_ok"), fields)
     return staged.select(*keep, record.alias("_r")).select(
         *keep, *[F.col(f"_r.{name}").alias(name) for name in fields]
     )

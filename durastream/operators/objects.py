@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from durastream.functions.records import JSON_OPTIONS, is_blank, is_json_object
+from durastream.functions.records import JSON_OPTIONS, is_blank, is_json_object, quote_numbers
 
 
 def content_duplicates(blobs: DataFrame) -> DataFrame:
@@ -40,11 +40,10 @@ def snapshot_totals(blobs: DataFrame, bucket: str = "landing-zone", prefix: str
         F.explode(F.split(F.decode(F.col("content"), "UTF-8"), "\n")).alias("line"),
     ).where(~is_blank(F.col("line")))
     parsed = F.from_json(F.col("line"), _SNAPSHOT_LINE, JSON_OPTIONS)
-    number = r'"Zipcode"[ \t\r\n]*:[ \t\r\n]*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)[ \t\r\n]*[,}]'
-    zipcode = F.coalesce(F.nullif(F.regexp_extract(F.col("line"), number, 1), F.lit("")), parsed["Zipcode"])
+    exact = F.from_json(quote_numbers(F.col("line")), "Zipcode string", JSON_OPTIONS)
     counted = lines.where(is_json_object(F.col("line"))).select(
         "bucket", "object_key",
-        F.when(parsed["Zipcode"].isNotNull(), zipcode).alias("Zipcode"),
+        exact["Zipcode"].alias("Zipcode"),
         parsed["count"].alias("count"),
     ).where(F.col("Zipcode").isNotNull() & F.col("count").isNotNull())
     return counted.groupBy("Zipcode").agg(

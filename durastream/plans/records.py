@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from durastream.functions.records import RECORD_FIELDS
+from durastream.functions.records import RECORD_FIELDS, RECORD_SCHEMA
 from durastream.operators import records as ops
 from durastream.session import new_work_dir, read_table
 from durastream.sources.landed import decoded_records
@@ -33,12 +34,20 @@ def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, path: str) -> DataFrame:
     """The clean records written by :func:`record_quarantine`."""
-    return spark.read.parquet(f"{path}/route=clean").select("file_path", "line_no", *RECORD_FIELDS)
+    return _route(spark, path, "clean").select("file_path", "line_no", *RECORD_FIELDS)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined lines written by :func:`record_quarantine`."""
-    return spark.read.parquet(f"{path}/route=quarantine").select("file_path", "line_no", "raw", "reason")
+    return _route(spark, path, "quarantine").select("file_path", "line_no", "raw", "reason")
+
+
+def _route(spark: SparkSession, path: str, route: str) -> DataFrame:
+    """One side of the split; empty when no line went there."""
+    schema = StructType.fromDDL("file_path string, line_no int, raw string, reason string, route string")
+    for field in RECORD_SCHEMA:
+        schema.add(field)
+    return spark.read.schema(schema).parquet(path).where(F.col("route") == route)
 
 
 def zip_keyed_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from durastream.functions.records import RECORD_FIELDS
 from durastream.operators.topk import top_k_with_ties
 from durastream.sources.landed import decode_lines
+from durastream.streaming.runner import ANY_AGE
 
 
 def read_record_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,7 +28,7 @@ def read_record_lines(spark: SparkSession, landing: str, max_files_per_trigger:
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

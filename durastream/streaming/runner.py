@@ -19,6 +19,9 @@ STATE_STORES = {
     "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+#: A file source forgets files older than this, counted from the newest it has read; a copied file may be dated 1970.
+ANY_AGE = "73000d"
+
 
 @contextmanager
 def query_settings(spark: SparkSession, settings: dict[str, str]):

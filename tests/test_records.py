@@ -30,6 +30,8 @@ def test_decode_edge_cases(spark):
         ' {"Zipcode": "00704"} ', '{"RecordNumber": "5"}', '{"RecordNumber": 5.0}',
         '{"RecordNumber": 99999999999}', '{"a": 1} x', '[{"a": 1}]', "{'Zipcode': 1}",
         '{"Zipcode": NaN}', '{"Decommisioned": false, "City": "caf\\u00e9"}', '"{x"', '{"Zipcode":', 'null',
+        '{"Zipcode":"1"}] junk', '{"x":{"Zipcode":5},"Zipcode":"00704"}', '{"Lat":1e400,"City":"a \\"7\\": 8, -9.50"}',
+        '{"Zipcode":-0.10,"Long":"x"}',
     ]
     df = spark.createDataFrame([(x,) for x in lines], "raw string")
     got = df.select("raw", decode_record(F.col("raw")).alias("r")).select("raw", "r.*").collect()
@@ -159,3 +161,10 @@ def test_zip_distinct_approx_by_state(spark, data_dir):
     for s, (n, z) in exact.items():
         assert got[s][0] == n
         assert abs(got[s][1] - z) <= 0.05 * z
+
+
+def test_quarantine_with_only_one_kind_of_line(spark, tmp_path):
+    for name, raw, bad in (("good", '{"Zipcode":"1"}', 0), ("bad", "{", 1)):
+        line = [("f", 1, None, raw)]
+        spark.createDataFrame(line, "file_path string, line_no int, landed_at timestamp, raw string").write.parquet(f"{tmp_path}/{name}/landed_lines.parquet")
+        assert jobs.record_quarantine(spark, f"{tmp_path}/{name}").count() == bad

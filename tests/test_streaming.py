@@ -152,3 +152,26 @@ def test_latest_batch_orders_batch_ids_as_numbers(spark, dirs):
         spark.createDataFrame([(batch_id,)], "v int").write.parquet(f"{out}/batch_id={batch_id}")
     got = latest_batch(spark, out)
     assert [(r.v, r.batch_id) for r in got.collect()] == [(10, 10)]
+
+
+def test_file_dated_1970_is_read_after_newer_ones(spark, dirs):
+    _write(dirs["landing"], "new.json", ['{"Zipcode":"1"}'])
+
+    def count():
+        run(rs.zip_counts(spark, dirs["landing"], dirs["checkpoint"], dirs["out"]), spark, state_parts=2)
+        return _counts(latest_batch(spark, dirs["out"]).drop("batch_id"))
+
+    assert count() == {"1": 1}
+    _write(dirs["landing"], "copied.json", ['{"Zipcode":"2"}'])
+    os.utime(os.path.join(dirs["landing"], "copied.json"), (0, 0))
+    assert count() == {"1": 1, "2": 1}
+
+
+def test_request_delivered_hours_late_is_kept_once(spark, dirs):
+    at = dt.datetime(2026, 5, 4, 12)
+    schema = "request_id string, logged_at timestamp"
+    for rows in ([("a", at), ("b", at)], [("late", at - dt.timedelta(hours=9)), ("a", at)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(dirs["landing"])
+        stream = rq.read_log_stream(spark, dirs["landing"], spark.createDataFrame([], schema).schema)
+        run(rq.first_deliveries(stream, dirs["out"], dirs["checkpoint"]), spark, state_parts=2, state_store="rocksdb")
+    assert sorted(r.request_id for r in rs.read_committed(spark, dirs["out"]).collect()) == ["a", "b", "late"]
