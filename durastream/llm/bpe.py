@@ -25,9 +25,9 @@ from durastream.llm.token_counts import pieces
 
 WORD_END = "</w>"
 #: Words whose codes a worker remembers.  When it is full, the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 #: Texts are encoded together up to this size, so that what they have in common is encoded once.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 
 
 def byte_characters() -> dict[int, str]:
