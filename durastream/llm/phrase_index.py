@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from durastream.llm import texts as tx
 
+#: Text that one segment of the index holds; a longer text has a segment of its own.
+SEGMENT_BYTES = 1 << 21
 #: Query texts are sent to the tasks in blocks of about this size.
 BLOCK_BYTES = 8_000_000
 #: Candidate positions that are intersected at once.
@@ -38,7 +40,7 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for part in tx.slices(batch.column(1)):
+            for part in tx.slices(batch.column(1), SEGMENT_BYTES):
                 words = tx.Texts(part).runs(tx.LETTERS_AND_DIGITS, lower=True)
                 ids, terms = words.ids()
                 order = np.sort(ids * len(words) + np.arange(len(words)))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, functions as F
 
 #: Texts are worked on in slices of about this many bytes, so that working arrays stay small
 #: whatever the batch size.  A longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 
 def byte_set(characters: str, beyond_ascii: bool = False) -> np.ndarray:
