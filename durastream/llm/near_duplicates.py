@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -172,7 +173,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     """Each document's ``key``, ``node`` (a hash of its text) and ``component`` (equal for near duplicates).
 
     Equal texts are one node.  In each bucket the text that meets most others leads at first: it is compared with all texts
-    that are not in its group yet, and leaves.  About two leaders follow, then four, and so on, until every two texts of
+    that are not in its group yet, and leaves.  About eight leaders follow, then 64, and so on, until every two texts of
     a bucket have been compared or are in one group.  A bucket of a thousand copies thus takes about a thousand
     comparisons, not half a million, and no link within a bucket is missed.
 
@@ -188,23 +189,25 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     members = saved(members.join(met, "node").select("bucket", "met", "node", F.col("node").alias("component")), "bucket-members")
     first = members.groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("first"))
     members = members.join(first, "bucket").select("bucket", "node", "component", (F.col("node") == F.col("first.node")).alias("leads"))
-    groups = links = None
-    leaders = 1
+    groups, links, leaders = None, [], 1
     while not members.isEmpty():
         leading = members.where("leads").select("bucket", F.col("node").alias("a"), F.col("component").alias("group"))
         pairs = members.join(leading, "bucket").where("component != group and (not leads or node > a)").select("a", F.col("node").alias("b"))
         pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
         found = saved(_verified(pairs, texts.select("node", "text"), method, common), "near-texts")
-        rest = members.where("not leads").select("bucket", "node", "component")
         if not found.isEmpty():
-            links = found if links is None else links.unionAll(found)
-            groups = saved(components(links), "groups")
+            links.append(found)
+        rest = members.where("not leads").select("bucket", "node", "component")
+        if links and groups is None:  # The first links join the large groups; the few later ones are added at the end.
+            groups = saved(components(found), "groups")
             rest = rest.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         several = rest.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("left")).where("least < most")
-        leaders *= 2
+        leaders *= 8
         one_in = F.greatest(F.lit(1), F.floor(F.col("left") / leaders))
         leads = F.pmod(F.xxhash64("node", F.lit(leaders)), one_in) == 0
         members = saved(rest.join(several.select("bucket", "left"), "bucket").select("bucket", "node", "component", leads.alias("leads")), "bucket-members")
+    if len(links) > 1:
+        groups = components(reduce(DataFrame.unionAll, links))
     found = texts.select("key", "node")
     if groups is None:
         return found.withColumn("component", F.col("node"))
