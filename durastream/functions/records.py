@@ -94,30 +94,30 @@ def decode_record(raw: Column) -> Column:
     return _fields(parsed, exact, is_json_object(raw))
 
 
-def _fields(parsed: Column, exact: Column, ok: Column, names: Sequence[str] = RECORD_FIELDS) -> Column:
-    """The declared fields from the line as it is (``parsed``) and with its
+def _fields(parsed: Column, exact: Column, ok: Column, schema: StructType = RECORD_SCHEMA) -> Column:
+    """The fields of ``schema`` from the line as it is (``parsed``) and with its
     numbers in quotes (``exact``), which would also change an object given
     for a text field."""
     fields = []
-    for name in names:
+    for name in schema.names:
         value = parsed[name]
-        if name != "RecordNumber":
+        if isinstance(schema[name].dataType, StringType):
             value = F.when(F.regexp_like(value, F.lit(r"^[\[{]")), value).otherwise(exact[name])
         fields.append(F.when(ok, value).alias(name))
     return F.struct(*fields)
 
 
 def decode_frame(df: DataFrame, column: str, keep: Sequence[str],
-                 fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """``keep`` columns of ``df`` plus the declared ``fields`` (all sixteen by
+                 fields: Sequence[str] | None = None, schema: StructType = RECORD_SCHEMA) -> DataFrame:
+    """``keep`` columns of ``df`` plus the ``fields`` of ``schema`` (all by
     default) decoded from the JSON text in ``column``.
 
     The parse and the validity check are computed in their own projection,
     so each line is parsed once however many fields read from it, and the
     parse schema holds only the fields asked for.
     """
-    keep, fields = list(keep), list(fields)
-    schema = StructType([RECORD_SCHEMA[name] for name in fields])
+    keep, fields = list(keep), list(schema.names if fields is None else fields)
+    schema = StructType([schema[name] for name in fields])
     raw = F.col(column)
     staged = df.select(
         *keep,
@@ -125,7 +125,7 @@ def decode_frame(df: DataFrame, column: str, keep: Sequence[str],
         F.from_json(quote_numbers(raw), schema, JSON_OPTIONS).alias("_exact"),
         is_json_object(raw).alias("_ok"),
     )
-    record = _fields(F.col("_parsed"), F.col("_exact"), F.col("_ok"), fields)
+    record = _fields(F.col("_parsed"), F.col("_exact"), F.col("_ok"), schema)
     return staged.select(*keep, record.alias("_r")).select(
         *keep, *[F.col(f"_r.{name}").alias(name) for name in fields]
     )

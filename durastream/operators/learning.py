@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -82,7 +82,7 @@ def _request_features(requests: DataFrame) -> DataFrame:
         "request_id", "api", "client_host", "status", "duration_us",
         F.log1p(F.greatest(F.col("rx_bytes"), F.lit(0))).alias("log_rx"),
         F.log1p(F.greatest(F.col("tx_bytes"), F.lit(0))).alias("log_tx"),
-        F.hour(F.col("ts")).cast("double").alias("hour"),
+        F.pmod(F.floor(F.unix_seconds("ts") / 3600), F.lit(24)).cast("double").alias("hour"),
         kind.alias("object_kind"),
     )
 
@@ -97,18 +97,17 @@ def _encoders(cols: list[str]) -> list:
 
 def error_model(requests: DataFrame, seed: int = 11, test_share: float = 0.2) -> DataFrame:
     """Train a logistic regression predicting server errors (status >= 500)
-    from API, hour, bytes and client; return held-out requests with the
-    predicted error probability."""
+    from API, UTC hour, request bytes and client, all known before the
+    response; return held-out requests with the predicted error probability.
+    APIs and clients are hashed, so their number does not matter."""
     data = _request_features(requests).withColumn(
         "label", (F.col("status") >= 500).cast("double")
     )
     train, test = _split(data, seed, test_share)
-    cats = ["api", "client_host"]
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in cats] + ["hour", "log_rx", "log_tx"], outputCol="features"
-    )
+    hasher = FeatureHasher(inputCols=["api", "client_host"], outputCol="names", numFeatures=4096)
+    assembler = VectorAssembler(inputCols=["names", "hour", "log_rx"], outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.01, featuresCol="features", labelCol="label")
-    model = Pipeline(stages=[*_encoders(cats), assembler, lr]).fit(train)
+    model = Pipeline(stages=[hasher, assembler, lr]).fit(train)
     scored = model.transform(test)
     p = F.element_at(vector_to_array(F.col("probability")), 2)
     return scored.select(

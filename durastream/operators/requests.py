@@ -167,7 +167,7 @@ def hot_objects(requests: DataFrame, k: int = 10) -> DataFrame:
     """The k most requested objects of each run, ties at the k-th place kept."""
     r = run_requests(requests, "bucket", "object_key").where(F.col("object_key").isNotNull())
     counts = r.groupBy("run_id", "bucket", "object_key").agg(F.count(F.lit(1)).alias("n_calls"))
-    return top_k_with_ties(counts, ["run_id"], "n_calls", k, tiebreak=["bucket", "object_key"])
+    return top_k_with_ties(counts, ["run_id"], "n_calls", k)
 
 
 def client_sessions(requests: DataFrame, gap_seconds: int = 30, bucket_seconds: int = 60) -> DataFrame:

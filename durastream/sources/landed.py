@@ -11,8 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from durastream.functions.records import RECORD_FIELDS, decode_frame, is_blank
+from durastream.functions.records import RECORD_FIELDS, RECORD_SCHEMA, decode_frame, is_blank
 from durastream.operators.copies import distinct_copies
 
 
@@ -45,10 +46,10 @@ def decoded_records(landed: DataFrame, keep_raw: bool = False, fields: Sequence[
     return distinct_copies(decoded, ["file_path", "line_no"], [*keep, *wanted])
 
 
-def decode_lines(lines: DataFrame, column: str = "value", fields: Sequence[str] | None = None) -> DataFrame:
+def decode_lines(lines: DataFrame, column: str = "value", fields: Sequence[str] | None = None,
+                 schema: StructType = RECORD_SCHEMA) -> DataFrame:
     """Decode a DataFrame of raw JSON lines (batch or streaming), dropping
-    blank lines, into the declared ``fields`` (all sixteen when not given)
-    plus the other columns."""
+    blank lines, into the ``fields`` of ``schema`` (all when not given) plus
+    the other columns."""
     others = [c for c in lines.columns if c != column]
-    wanted = list(fields) if fields is not None else RECORD_FIELDS
-    return decode_frame(lines.where(~is_blank(F.col(column))), column, others, wanted)
+    return decode_frame(lines.where(~is_blank(F.col(column))), column, others, fields, schema)

@@ -1,9 +1,8 @@
 """Streams of landed JSON record files and the jobs built on them.
 
-Files land in a folder (any depth).  Each file is read whole by one task with
-the text source and split into numbered lines, so every decoded record keeps
-its ``file_path`` (relative to the landing root) and ``line_no``, and numbers
-keep their text as written.  The file source logs every file it has taken in
+Files land in a folder (any depth) and are read line by line with the text
+source, so numbers keep their text as written.  Where a job needs each record's
+``file_path`` and ``line_no``, one task reads a whole file.  The file source logs every file it has taken in
 the checkpoint, so a restart reads only files it has not seen.
 """
 
@@ -11,39 +10,55 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from durastream.functions.records import RECORD_FIELDS
+from durastream.functions.records import RECORD_FIELDS, RECORD_SCHEMA
 from durastream.operators.topk import top_k_with_ties
 from durastream.sources.landed import decode_lines
 from durastream.streaming.runner import ANY_AGE
 
 
-def read_record_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of ``(file_path, line_no, raw)`` over files landing under
-    ``landing``; ``file_path`` is relative to ``landing``."""
+def _below(path: Column, root: str) -> Column:
+    """``path`` relative to the folder ``root``."""
+    return F.substring_index(path, root.rstrip("/") + "/", -1)
+
+
+def read_record_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+                      numbered: bool = True) -> DataFrame:
+    """A stream of the lines ``raw`` of files landing under ``landing``.
+
+    With ``numbered``, each line has its ``file_path`` (relative to
+    ``landing``) and ``line_no``; one task then reads a whole file.  Without,
+    large files are split among tasks.
+    """
     reader = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("wholetext", str(numbered).lower())
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(landing)
-    root = landing.rstrip("/") + "/"
-    rel = F.substring_index(F.col("_metadata.file_path"), root, -1)
-    lines = files.select(rel.alias("file_path"), F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "raw"))
+    if not numbered:
+        return files.select(F.col("value").alias("raw"))
+    path = _below(F.col("_metadata.file_path"), landing)
+    lines = files.select(path.alias("file_path"), F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "raw"))
     return lines.select("file_path", (F.col("_i") + 1).cast("int").alias("line_no"), "raw")
 
 
 def read_records(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
-                 fields: Sequence[str] | None = None) -> DataFrame:
-    """A stream of decoded records: ``file_path, line_no`` and the declared
-    ``fields`` (all sixteen when not given); blank lines give no row."""
-    return decode_lines(read_record_lines(spark, landing, max_files_per_trigger), "raw", fields)
+                 fields: Sequence[str] | None = None, schema: StructType = RECORD_SCHEMA,
+                 numbered: bool = True) -> DataFrame:
+    """A stream of decoded records: the ``fields`` of ``schema`` (all when not
+    given), after ``file_path`` and ``line_no`` if ``numbered``; blank lines
+    give no row."""
+    lines = read_record_lines(spark, landing, max_files_per_trigger, numbered)
+    return decode_lines(lines, "raw", fields, schema)
 
 
 def keyed_count(records: DataFrame, *keys: str) -> DataFrame:
@@ -61,8 +76,9 @@ def write_complete_snapshots(counts: DataFrame, checkpoint: str, snapshots: str,
     """
 
     def emit(df: DataFrame, batch_id: int) -> None:
-        out = transform(df) if transform else df
+        out = transform(df.persist()) if transform else df  # Kept, as a transform may read the counts twice.
         out.write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
+        df.unpersist()
 
     return (
         counts.writeStream.outputMode("complete")
@@ -83,24 +99,24 @@ def write_console(counts: DataFrame, checkpoint: str, num_rows: int = 30) -> Dat
 def zip_counts(spark: SparkSession, landing: str, checkpoint: str, snapshots: str) -> DataStreamWriter:
     """The restartable zip-code count: records per Zipcode text, emitted
     whole after every batch as a snapshot."""
-    records = read_records(spark, landing, fields=["Zipcode"]).select("Zipcode")
+    records = read_records(spark, landing, fields=["Zipcode"], numbered=False)
     return write_complete_snapshots(keyed_count(records, "Zipcode"), checkpoint, snapshots)
 
 
 def zip_top_k(spark: SparkSession, landing: str, checkpoint: str, out: str, k: int = 10) -> DataStreamWriter:
     """After every batch, the k most frequent non-null zip codes so far,
     ranked with ties (rank = 1 + zip codes with a larger count)."""
-    records = read_records(spark, landing, fields=["Zipcode"]).select("Zipcode").where(F.col("Zipcode").isNotNull())
+    records = read_records(spark, landing, fields=["Zipcode"], numbered=False).where(F.col("Zipcode").isNotNull())
 
     def top(df: DataFrame) -> DataFrame:
-        return top_k_with_ties(df, [], "count", k, tiebreak=["Zipcode"])
+        return top_k_with_ties(df, [], "count", k)
 
     return write_complete_snapshots(keyed_count(records, "Zipcode"), checkpoint, out, transform=top)
 
 
 def project_zipcodes(spark: SparkSession, landing: str, checkpoint: str, table: str) -> DataStreamWriter:
     """Project every decoded record to its Zipcode and append to a table."""
-    records = read_records(spark, landing, fields=["Zipcode"]).select("Zipcode")
+    records = read_records(spark, landing, fields=["Zipcode"], numbered=False)
     return append_atomic(records, table, checkpoint)
 
 
@@ -140,61 +156,29 @@ def validated_append(spark: SparkSession, landing: str, checkpoint: str, table:
     return append_atomic(checked, table, checkpoint)
 
 
-def _same_file(path):
-    """One spelling per file: 'file:///x', 'file:/x' and '/x' all become '/x'."""
-    return F.regexp_replace(path, r"^file:/*", "/")
+def source_batches(spark: SparkSession, checkpoint: str, landing: str) -> DataFrame:
+    """``file_path`` (relative to ``landing``) and ``batch_id`` of every file
+    that a stream of one file source has taken.
 
+    The source log numbers the sets of files it took, and keeps the numbers
+    when it is compacted.  They are the query's batch ids as long as every
+    batch had new files; a checkpoint that says otherwise raises an error.
+    """
+    taken = F.get_json_object("value", "$.logOffset").cast("long")
+    offsets = spark.read.text(f"{checkpoint}/offsets").select(F.col("_metadata.file_name").alias("batch"), taken.alias("taken"))
+    other = offsets.where(F.col("taken") != F.col("batch").cast("long")).first()
+    if other is not None:
+        raise ValueError(f"batch {other['batch']} of {checkpoint} took file set {other['taken']}")
+    entry = F.from_json("value", "path string, batchId long")
+    entries = spark.read.text(f"{checkpoint}/sources/0").select(entry.alias("entry")).where("entry.path is not null")
+    return entries.select(_below(F.col("entry.path"), landing).alias("file_path"), F.col("entry.batchId").alias("batch_id")).distinct()
 
-def sink_log_entries(spark: SparkSession, table: str) -> DataFrame:
-    """``(path, batch_id)`` of every data file the file sink's commit log
-    lists in its per-batch log files ``_spark_metadata/N``.
 
-    The log is metadata (one line per data file) that Spark itself reads on
-    the application's main process; it is read here the same way, one whole
-    log file at a time through the table's Hadoop file system, because batch
-    reads skip everything under a ``_spark_metadata`` folder.
-    """
-    jvm = spark.sparkContext._jvm
-    log_dir = jvm.org.apache.hadoop.fs.Path(f"{table}/_spark_metadata")
-    fs = log_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = []
-    for status in fs.listStatus(log_dir):
-        name = status.getPath().getName()
-        if not name.isdigit():
-            continue
-        stream = fs.open(status.getPath())
-        try:
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        entries.extend((line, int(name)) for line in text.splitlines() if line.startswith("{"))
-    log = spark.createDataFrame(entries, "entry string, batch_id long")
-    return log.select(F.get_json_object("entry", "$.path").alias("path"), "batch_id")
-
-
-def _same_file(path):
-    """One spelling per file: 'file:///x', 'file:/x' and '/x' all become '/x'."""
-    return F.regexp_replace(path, r"^file:/*", "/")
-
-
-def read_committed(spark: SparkSession, table: str, with_batch_id: bool = False,
-                   max_broadcast_files: int = 100_000) -> DataFrame:
+def read_committed(spark: SparkSession, table: str) -> DataFrame:
     """Read a file-sink table as its readers see it: only files its commit log
-    lists.  With ``with_batch_id``, each row also gets the batch that wrote it,
-    from the log file ``_spark_metadata/N`` that lists its data file (entries
-    already folded into a compacted log keep a null batch_id).
-
-    The log has one row per data file; it is broadcast when it holds at most
-    ``max_broadcast_files`` files and joined by path with a shuffle beyond.
-    """
-    data = spark.read.parquet(table)
-    if not with_batch_id:
-        return data
-    log = sink_log_entries(spark, table).select(_same_file(F.col("path")).alias("_path"), "batch_id")
-    rows = data.withColumn("_path", _same_file(F.col("_metadata.file_path")))
-    if log.count() <= max_broadcast_files:
-        log = F.broadcast(log)
-    return rows.join(log, "_path", "left").drop("_path")
+    lists.  Join it with :func:`source_batches` by ``file_path`` for the batch
+    that wrote each row."""
+    return spark.read.parquet(table)
 
 
 def write_by_batch(records: DataFrame, out: str, checkpoint: str,

@@ -57,7 +57,7 @@ def test_top_k_with_ties(spark):
     rng = random.Random(4)
     rows = [(g, f"o{i}", rng.randrange(6)) for g in ("a", "b") for i in range(200)]
     df = spark.createDataFrame(rows, "g string, o string, n long")
-    got = sorted((r.g, r.o, r.n, r.rank) for r in top_k_with_ties(df, ["g"], "n", 10, ["o"], salts=7).collect())
+    got = sorted((r.g, r.o, r.n, r.rank) for r in top_k_with_ties(df, ["g"], "n", 10, salts=7).collect())
     want = []
     for g in ("a", "b"):
         vals = [n for gg, _, n in rows if gg == g]

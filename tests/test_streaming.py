@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql.types import StructType
 
 from durastream.streaming import records as rs
 from durastream.streaming import requests as rq
@@ -58,10 +59,28 @@ def test_zip_counts_restart_and_empty_restart(spark, dirs):
 def test_records_keep_number_text_and_lines(spark, dirs):
     _write(dirs["landing"], "x/a.json", WAVE1)
     run(rs.append_atomic(rs.read_records(spark, dirs["landing"]), dirs["out"], dirs["checkpoint"]), spark)
-    rows = {(r.file_path, r.line_no): r for r in rs.read_committed(spark, dirs["out"], with_batch_id=True).collect()}
+    rows = {(r.file_path, r.line_no): r for r in rs.read_committed(spark, dirs["out"]).collect()}
     assert set(rows) == {("x/a.json", 1), ("x/a.json", 2), ("x/a.json", 4)}
     assert rows[("x/a.json", 4)].Lat == "35.50" and rows[("x/a.json", 2)].Zipcode == "00704"
-    assert {r.batch_id for r in rows.values()} == {0}
+
+
+def test_batch_ids_outlast_log_compaction(spark, dirs):
+    for i in range(12):
+        _write(dirs["landing"], f"{i:02}.json", ['{"Zipcode":1}'])
+        os.utime(os.path.join(dirs["landing"], f"{i:02}.json"), (1_700_000_000 + i,) * 2)
+    records = rs.read_records(spark, dirs["landing"], max_files_per_trigger=1, fields=["Zipcode"])
+    run(rs.append_atomic(records, dirs["out"], dirs["checkpoint"]), spark)
+    batches = rs.source_batches(spark, dirs["checkpoint"], dirs["landing"])
+    rows = rs.read_committed(spark, dirs["out"]).join(batches, "file_path", "left").collect()
+    assert sorted((r.file_path, r.batch_id) for r in rows) == [(f"{i:02}.json", i) for i in range(12)]
+
+
+def test_records_of_another_schema(spark, dirs):
+    _write(dirs["landing"], "a.json", ['{"id":7,"price":1.50,"tags":["x"]}', "", '{"id":"x"}', "{"])
+    schema = StructType.fromDDL("id long, price string, tags array<string>")
+    run(rs.append_atomic(rs.read_records(spark, dirs["landing"], schema=schema, numbered=False), dirs["out"], dirs["checkpoint"]), spark)
+    rows = [tuple(r) for r in rs.read_committed(spark, dirs["out"]).collect()]
+    assert sorted(rows, key=str) == [(7, "1.50", ["x"]), (None, None, None), (None, None, None)]
 
 
 def test_validated_append_stops_at_first_bad_file(spark, dirs):
