@@ -9,9 +9,12 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from durastream.operators.learning import error_model
 from durastream.plans import checkpoints as ckpt_jobs
 from durastream.plans import requests as jobs
+from durastream.session import read_table
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +109,16 @@ def test_client_clusters_fixed_point(spark, sf001, requests_pd):
         assert abs(got.dist[host] - d[labels[host]]) <= 1e-9
 
 
-def test_error_model_beats_constant_guess(spark, sf001):
+def test_error_model_learns_from_client(spark, sf001):
+    requests = read_table(spark, sf001, "api_requests")
+    # Made-up errors: half of the clients fail always.
+    failing = F.pmod(F.xxhash64("client_host"), F.lit(2)) == 0
+    scored = error_model(requests.withColumn("status", F.when(failing, 503).otherwise(200))).toPandas()
+    base_rate = scored.is_error.mean()
+    assert ((scored.p_error - scored.is_error) ** 2).mean() < 0.5 * base_rate * (1 - base_rate)
+
+
+def test_error_model_is_calibrated(spark, sf001):
     scored = jobs.request_error_model(spark, sf001).toPandas()
     assert len(scored) > 0 and scored.p_error.between(0, 1).all()
     base_rate = scored.is_error.mean()
