@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from durastream.llm.hashed_text import WordTable, mixed
 #: Words in less than this share of the documents weigh alike, so the table of the others has a bounded size:
 #: at most the mean number of distinct words of a document, divided by this share.
 COMMON_SHARE = 0.001
+#: A shingle's hash picks one of so many rows of random numbers, which are worked out once.
+DRAWS = 2**18
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,16 @@ def word_weights(documents: DataFrame, text: str) -> WordWeights:
     return WordWeights(hashes[order], weights[order])
 
 
+@cache
+def _draws(samples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The random numbers of consistent weighted sampling: scale, logarithmic rank at level 0 and shift of each sample, in ``DRAWS`` overlapping rows."""
+    uniform = lambda seed: ((mixed(np.arange(DRAWS + samples - 1, dtype=np.uint64), seed) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
+    scale, shift = -np.log(uniform(12) * uniform(13)), uniform(16)
+    rank = np.log(-np.log(uniform(14) * uniform(15))) + scale * (shift - 1)
+    scales, ranks, shifts = (np.lib.stride_tricks.sliding_window_view(x.astype(np.float32), samples) for x in (scale, rank, shift))
+    return scales, ranks, shifts
+
+
 @dataclass
 class Shingles:
     """The distinct shingles of some texts, by text: hashes and weights."""
@@ -99,26 +111,27 @@ class Shingles:
         return cls(text[new], whole[new], weight[new] * counts)
 
     def signature(self, texts: int, samples: int) -> np.ndarray:
-        """One consistent weighted sample from each of ``samples`` parts of a text's shingles; 0 for a text without any.
+        """``samples`` consistent weighted samples of each text, every one drawn from all its shingles; 0 for a text without any.
 
-        Shingles are dealt to the parts by their hash, so each is drawn for once.  An empty part takes the sample of the next part that has one.
+        The sampled shingle is the one of the lowest rank.  The rank stands for it: it depends on nothing but the shingle and the level of its weight.
         """
-        uniform = lambda seed: (mixed(self.hashes, seed) >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54
-        r = -np.log(uniform(11) * uniform(12))
-        log_c = np.log(-np.log(uniform(13) * uniform(14)))
-        shift = uniform(15)
-        level = np.floor(np.log(self.weights) / r + shift)
-        log_a = log_c - r * (level - shift + 1)
-        order = np.clip((log_a + 512) * 2.0**22, 0, 2.0**32 - 1).astype(np.uint64) << np.uint64(32)
-        code = mixed(self.hashes + level.astype(np.int64).astype(np.uint64), 16) >> np.uint64(32)
-        cells = np.full(texts * samples, 2**64 - 1, np.uint64)
-        part = self.text * samples + (mixed(self.hashes, 17) % np.uint64(samples)).astype(np.int64)
-        np.minimum.at(cells, part, order | code)
-        cells = np.tile(cells.reshape(texts, samples), 2)
-        places = np.where(cells == 2**64 - 1, 2 * samples, np.arange(2 * samples))
-        nearest = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1][:, :samples]
-        found = np.take_along_axis(cells, np.minimum(nearest, 2 * samples - 1), 1) & np.uint64(2**32 - 1)
-        return np.where(nearest < 2 * samples, found, 0)
+        scales, ranks, shifts = _draws(samples)
+        draws = (mixed(self.hashes, 11) % np.uint64(DRAWS)).astype(np.int64)
+        log_weights = np.log(self.weights).astype(np.float32)[:, None]
+        lowest = np.full((texts, samples), np.inf, np.float32)
+        step = max(1, 2**16 // samples)
+        for start in range(0, len(self.text), step):
+            here = slice(start, start + step)
+            scale, rank, shift = scales[draws[here]], ranks[draws[here]], shifts[draws[here]]
+            level = log_weights[here] / scale
+            level += shift
+            np.floor(level, out=level)
+            level *= scale
+            rank -= level
+            text = self.text[here]
+            first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+            lowest[text[first]] = np.minimum(lowest[text[first]], np.minimum.reduceat(rank, first, axis=0))
+        return np.where(np.isinf(lowest), 0, lowest.view(np.uint32)).astype(np.uint64)
 
 
 def similarities(a: pa.Array, b: pa.Array, size: int, common: WordWeights) -> np.ndarray:

@@ -97,6 +97,18 @@ def test_similarity_and_samples_agree():
     assert (left == right).mean() == pytest.approx(exact, abs=0.05)
 
 
+def test_near_copies_of_short_texts_meet(spark):
+    texts = []
+    for words in (9, 10, 14, 24, 40, 60):
+        for _ in range(50):
+            text = text_of("en", words - 1) + f" last{len(texts)}"
+            texts += [text, text + " more"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.key: r.component for r in near_duplicates.near_duplicate_groups(frame).collect()}
+    assert sum(found[n] == found[n + 1] for n in range(0, len(texts), 2)) >= 0.98 * len(texts) / 2
+    assert len(set(found.values())) >= len(texts) / 2
+
+
 def test_components(spark):
     links = [(n, n + 1) for n in range(1, 40)] + [(100, n) for n in range(101, 150)] + [(7, 7), (200, 201), (201, 200)]
     found = dict(map(tuple, components.components(spark.createDataFrame(links, "a long, b long")).collect()))
