@@ -21,6 +21,8 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript template iframe svg math object select button canvas audio video".split())
+#: What such an element holds is no markup, so nothing but its own closing tag ends it.
+_RAW_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>", re.I) for tag in _RAW}
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr img".split())
 #: Elements that end when one of the same group begins.
 _SIBLINGS = {tag: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for tag in group}
@@ -66,14 +68,9 @@ class Page:
     def __init__(self, source: str):
         self.pieces: list[str | None] = []
         self.nodes = [Node("", 0, False, 0)]
-        stack, at, raw = [0], 0, None
-        for match in _MARKUP.finditer(source):
+        stack, at = [0], 0
+        while match := _MARKUP.search(source, at):
             closing, tag = match[1], (match[2] or "").lower()
-            if raw:
-                if not (closing and tag == raw):
-                    continue
-                at, raw = match.end(), None
-                continue
             self._text(source[at : match.start()], stack[-1])
             at = match.end()
             if not tag:
@@ -83,7 +80,9 @@ class Page:
             if closing:
                 self._close(stack, {tag})
             elif tag in _RAW:
-                raw = None if match[3].rstrip().endswith("/") and tag == "svg" else tag
+                if not (match[3].rstrip().endswith("/") and tag == "svg"):
+                    end = _RAW_END[tag].search(source, at)
+                    at = end.end() if end else len(source)
             elif tag in _EMPTY:
                 self.nodes[stack[-1]].tags += 1
             else:
@@ -96,8 +95,7 @@ class Page:
                 self.nodes.append(Node(tag, stack[-1], above.hidden or _outside(tag, match[3], within), len(self.pieces)))
                 above.children.append(len(self.nodes) - 1)
                 stack.append(len(self.nodes) - 1)
-        if not raw:
-            self._text(source[at:], stack[-1])
+        self._text(source[at:], stack[-1])
         for number in stack:
             self.nodes[number].last = len(self.pieces)
         self._add_up()

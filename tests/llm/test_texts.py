@@ -123,6 +123,7 @@ PAGES = {
     "": "",
     "plain &lt; text": "plain < text",
     "<script>var x = '<p>no</p>'</script>": "",
+    "<p>One</p><script>for(i=0;i<n;i++)f(i);</script><p>two</p><script>s='<!--'</SCRIPT ><p>three</p><style>a{}</styles></style><p>four": "One two three four",
     "<body><nav><a href=1>Home</a></nav><article><h1>Head</h1><p><b>Bo</b>ld&nbsp;one<br>two<p>three</article><footer>foot</footer>": "Head Bold one two three",
     "<header><h1>Site</h1></header><div id='sidebar'>side bar text</div><main><article><header><h1>Head</h1></header><p>One <a href=x>link</a>ed.</p>"
     "<div class='ad-box'>buy</div><form>mail</form><section class='comments'><p>nice post, very nice post</p></section></article></main><div class='cookie-notice'>ok</div>": "Head One linked.",
