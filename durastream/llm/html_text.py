@@ -36,38 +36,49 @@ _OUTSIDE_LABELS = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 _EDGE_LABELS = frozenset("footer header masthead".split())
+_COMMENT_LABELS = frozenset("comment comments discussion disqus replies reply respond".split())
+#: Names such as has-sidebar describe the layout around an element, not what it holds.
+_LAYOUT = re.compile(r"(?:has|with|without|no)[-_]")
+#: An element that holds more than this share of the page's text outside links is no mere addition to it, whatever it is called.
+_MOST, _NEARLY_ALL = 0.5, 0.9
 
 
 @dataclass
 class Node:
     tag: str
     parent: int
-    hidden: bool
+    #: The share of the page's text up to which the element is left out; 0 for one that doesn't look like an addition.
+    outside: float
     first: int
     last: int = -1
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
+    hidden: bool = False
     children: list[int] = field(default_factory=list)
 
 
-def _outside(tag: str, attributes: str, within_article: bool) -> bool:
-    """Whether an element says that it isn't part of the article."""
+def _outside(tag: str, attributes: str, within_article: bool) -> float:
+    """Whether an element says that it isn't part of the article, as the share of the page's text up to which that is believed."""
     if tag in _OUTSIDE or (tag == "header" and not within_article):
-        return True
+        return _MOST if tag == "form" and not within_article else _NEARLY_ALL
     if tag in _KEEP or "=" not in attributes:
-        return False
-    labels = {part for found in _LABEL.findall(attributes) for part in re.split(r"[^a-z]+", "".join(found).lower())}
-    return bool(labels & _OUTSIDE_LABELS or (labels & _EDGE_LABELS and not labels & _ARTICLE and not within_article))
+        return 0
+    names = [name for found in _LABEL.findall(attributes) for name in "".join(found).lower().split()]
+    labels = {part for name in names if not _LAYOUT.match(name) for part in re.split(r"[^a-z]+", name)}
+    if labels & _OUTSIDE_LABELS or (labels & _EDGE_LABELS and not labels & _ARTICLE and not within_article):
+        sure = within_article or labels & _COMMENT_LABELS or labels <= _OUTSIDE_LABELS | _EDGE_LABELS
+        return _NEARLY_ALL if sure else _MOST
+    return 0
 
 
 class Page:
-    """The nodes of a page in order, and its text as pieces; None between pieces ends a block."""
+    """The nodes of a page in order, and its text as pieces with their nodes; None between pieces ends a block."""
 
     def __init__(self, source: str):
-        self.pieces: list[str | None] = []
-        self.nodes = [Node("", 0, False, 0)]
+        self.pieces: list[tuple[int, str] | None] = []
+        self.nodes = [Node("", 0, 0, 0)]
         stack, at = [0], 0
         while match := _MARKUP.search(source, at):
             closing, tag = match[1], (match[2] or "").lower()
@@ -90,22 +101,21 @@ class Page:
                     self._close(stack, set(_SIBLINGS[tag]), _ENCLOSING)
                 elif tag not in _INLINE:
                     self._close(stack, {"p"}, _ENCLOSING | _KEEP | {"div", "section"})
-                above = self.nodes[stack[-1]]
                 within = any(self.nodes[n].tag in ("article", "main") for n in stack)
-                self.nodes.append(Node(tag, stack[-1], above.hidden or _outside(tag, match[3], within), len(self.pieces)))
-                above.children.append(len(self.nodes) - 1)
+                self.nodes.append(Node(tag, stack[-1], _outside(tag, match[3], within), len(self.pieces)))
+                self.nodes[stack[-1]].children.append(len(self.nodes) - 1)
                 stack.append(len(self.nodes) - 1)
         self._text(source[at:], stack[-1])
         for number in stack:
             self.nodes[number].last = len(self.pieces)
+        self._hide()
         self._add_up()
 
     def _text(self, text: str, node: int) -> None:
         if text:
             text = html.unescape(text) if "&" in text else text
-            hidden = self.nodes[node].hidden
-            self.pieces.append("" if hidden else text)
-            self.nodes[node].chars += 0 if hidden else len(text.strip())
+            self.pieces.append((node, text))
+            self.nodes[node].chars += len(text.strip())
 
     def _close(self, stack: list[int], tags: set[str], within: frozenset[str] = frozenset()) -> None:
         """Ends the innermost open element of these tags, and all inside it, unless one of ``within`` comes first."""
@@ -119,8 +129,30 @@ class Page:
             if tag in within:
                 return
 
+    def _hide(self) -> None:
+        """Hides the elements that say they aren't part of the article, unless they hold it."""
+        held = [node.chars for node in self.nodes]
+        articles = [node.tag in ("article", "main") for node in self.nodes]
+        for number in range(len(self.nodes) - 1, 0, -1):
+            node = self.nodes[number]
+            if node.tag != "a":
+                held[node.parent] += held[number]
+            articles[node.parent] |= articles[number]
+        # an article within an addition is a teaser or a comment, if there is one elsewhere
+        added, elsewhere = [False], False
+        for node in self.nodes[1:]:
+            added.append(added[node.parent] or node.outside > 0)
+            elsewhere |= node.tag in ("article", "main") and not added[-1]
+        for number, node in enumerate(self.nodes[1:], 1):
+            holds = (articles[number] and not elsewhere) or held[number] > node.outside * held[0]
+            node.hidden = self.nodes[node.parent].hidden or (node.outside > 0 and not holds)
+            if node.hidden:
+                node.chars = node.tags = 0
+
     def _add_up(self) -> None:
         for node in reversed(self.nodes[1:]):
+            if node.hidden:
+                continue
             if node.tag == "a":
                 node.link_chars, node.link_tags = node.chars, node.link_tags + 1
             above = self.nodes[node.parent]
@@ -172,7 +204,7 @@ class Page:
         found, block = [], []
         for piece in [*self.pieces[node.first : node.last], None]:
             if piece is not None:
-                block.append(piece)
+                block.append("" if self.nodes[piece[0]].hidden else piece[1])
             elif block:
                 text = " ".join("".join(block).split())
                 if text:

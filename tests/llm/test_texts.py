@@ -124,6 +124,11 @@ PAGES = {
     "plain &lt; text": "plain < text",
     "<script>var x = '<p>no</p>'</script>": "",
     "<p>One</p><script>for(i=0;i<n;i++)f(i);</script><p>two</p><script>s='<!--'</SCRIPT ><p>three</p><style>a{}</styles></style><p>four": "One two three four",
+    "<div class='layout has-sidebar'><article><p>Some text.</p></article><div class=sidebar>aside</div></div>": "Some text.",
+    "<div class='content menu-left'><div class=menu><a href=1>a</a></div><article><p>Some text.</p></article></div>": "Some text.",
+    "<div id=promo-page><p>A long text, a really long text.</p><p>More of it here.</p></div><div class=promo>buy</div>": "A long text, a really long text. More of it here.",
+    "<article><p>Short.</p></article><div class=ad>An advert may be longer than the text.</div>": "Short.",
+    "<article><p>A text of some length.</p></article><div class=related><article><p>Another text.</p></article></div>": "A text of some length.",
     "<body><nav><a href=1>Home</a></nav><article><h1>Head</h1><p><b>Bo</b>ld&nbsp;one<br>two<p>three</article><footer>foot</footer>": "Head Bold one two three",
     "<header><h1>Site</h1></header><div id='sidebar'>side bar text</div><main><article><header><h1>Head</h1></header><p>One <a href=x>link</a>ed.</p>"
     "<div class='ad-box'>buy</div><form>mail</form><section class='comments'><p>nice post, very nice post</p></section></article></main><div class='cookie-notice'>ok</div>": "Head One linked.",
