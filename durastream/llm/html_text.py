@@ -1,13 +1,14 @@
 """The main text of web pages, by composite text density.
 
 A node's density is its characters per tag, lowered where much of the text is links.  Article text is dense and
-stands side by side, so the node whose children's densities add up to most holds the article.  Elements that
+stands side by side, so the node whose children's densities add up to most is the core of the article.  Elements that
 say what they are (menus, forms, adverts, reader comments and so on) are left out beforehand.
 """
 
 from __future__ import annotations
 
 import html
+import itertools
 import math
 import re
 from dataclasses import dataclass, field
@@ -24,6 +25,10 @@ _RAW = frozenset("script style textarea title noscript template iframe svg math
 #: What such an element holds is no markup, so nothing but its own closing tag ends it.
 _RAW_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>", re.I) for tag in _RAW}
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr img".split())
+#: Elements that are a piece of an article, never all of it.
+_TEXT_BLOCKS = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd tr th caption figcaption".split())
+#: Sums of densities that differ by less than this factor are about equal.
+_TIE = 0.95
 #: Elements that end when one of the same group begins.
 _SIBLINGS = {tag: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for tag in group}
 _ENCLOSING = frozenset("ul ol dl table select".split())
@@ -56,6 +61,7 @@ class Node:
     link_chars: int = 0
     link_tags: int = 0
     hidden: bool = False
+    own_chars: int = 0
     children: list[int] = field(default_factory=list)
 
 
@@ -150,6 +156,8 @@ class Page:
                 node.chars = node.tags = 0
 
     def _add_up(self) -> None:
+        for node in self.nodes:
+            node.own_chars = node.chars
         for node in reversed(self.nodes[1:]):
             if node.hidden:
                 continue
@@ -161,9 +169,8 @@ class Page:
             above.link_chars += node.link_chars
             above.link_tags += node.link_tags
 
-    def density(self, number: int, body: Node) -> float:
+    def density(self, node: Node, body: Node) -> float:
         """Characters per tag, on a logarithm whose base grows with the share of links."""
-        node = self.nodes[number]
         if not node.chars or node.hidden:
             return 0.0
         plain = max(node.chars - node.link_chars, 1)
@@ -171,38 +178,49 @@ class Page:
         ratio = node.chars / max(node.link_chars, 1) * max(node.tags, 1) / max(node.link_tags, 1)
         return node.chars / max(node.tags, 1) * math.log(max(ratio, 1.0)) / math.log(max(base, 1.0001) + 1)
 
-    def main_node(self) -> Node:
-        """The node with the largest sum of child densities among those as dense as the path from the body to it."""
+    def main_part(self) -> tuple[int, int]:
+        """The pieces of the article, by their first and last number.
+
+        The node with the largest sum of child densities is its core.  The least density on the path from the body to the core is
+        the threshold.  An element on this path that holds another node as dense, by itself or by its sum, a headline, or more text in elements like
+        the one on the path, is an article of several parts, short ones included.
+        The body holds more than the article: of it, only what lies between the first and the last dense node is taken.
+        """
         start = next((n for n, node in enumerate(self.nodes) if node.tag == "body"), 0)
         body = self.nodes[start]
-        densities = [self.density(n, body) for n in range(len(self.nodes))]
-        sums = [sum(densities[c] for c in node.children) for node in self.nodes]
-        best = max(range(start, len(self.nodes)), key=lambda n: (sums[n], -n))
-        articles = [n for n, node in enumerate(self.nodes) if node.tag in ("article", "main") and node.chars and not node.hidden]
-        path, number = [], best
-        while number > start:
-            path.append(number)
-            number = self.nodes[number].parent
-        threshold = min((densities[n] for n in path), default=0.0)
-        # a part of the article may be denser than the whole: go up while the node above is as dense as the path
-        while best > start and self.nodes[best].tag not in ("article", "main"):
-            above = self.nodes[best].parent
-            if above <= start or densities[above] < threshold:
-                break
-            best = above
-        if len(articles) == 1 and not self._inside(articles[0], best):
-            best = articles[0]
-        return self.nodes[best]
-
-    def _inside(self, number: int, above: int) -> bool:
-        while number > above:
-            number = self.nodes[number].parent
-        return number == above
-
-    def blocks(self, node: Node) -> list[str]:
-        """The text of a node by block, with single spaces."""
+        densities = [self.density(node, body) for node in self.nodes]
+        sums = [0.0] * len(self.nodes)
+        for number, node in enumerate(self.nodes):
+            if node.hidden or node.tag in _TEXT_BLOCKS:
+                continue
+            loose = Node("", number, 0, 0, chars=node.own_chars, tags=1)  # text that is in no block of its own
+            for child in node.children:
+                if self.nodes[child].tag in _INLINE:
+                    loose.chars += self.nodes[child].chars - self.nodes[child].link_chars
+                else:
+                    sums[number] += densities[child]
+            sums[number] += self.density(loose, body)
+        most = max(sums[start:])
+        # of nodes that are about equal, an article element is the likeliest, then the innermost
+        core = max((n for n in range(start, len(self.nodes)) if sums[n] >= _TIE * most), key=lambda n: (self.nodes[n].tag in ("article", "main"), sums[n], n))
+        path = [core]
+        while path[-1] > start:
+            path.append(self.nodes[path[-1]].parent)
+        threshold = min(densities[n] for n in path)
+        first, last = self.nodes[core].first, self.nodes[core].last
+        for inner, number in itertools.pairwise(path):
+            others = [c for c in self.nodes[number].children if c != inner]
+            parts = [self.nodes[c] for c in others if max(densities[c], sums[c]) >= threshold]
+            alike = (n for n in (self.nodes[c] for c in others) if n.tag in ("h1", self.nodes[inner].tag) and n.chars > 2 * n.link_chars)
+            if number > start and (parts or any(alike)):
+                parts = [self.nodes[number]]
+            first, last = min([first, *(n.first for n in parts)]), max([last, *(n.last for n in parts)])
+        return first, last
+
+    def blocks(self, first: int, last: int) -> list[str]:
+        """The text of some pieces by block, with single spaces."""
         found, block = [], []
-        for piece in [*self.pieces[node.first : node.last], None]:
+        for piece in [*self.pieces[first:last], None]:
             if piece is not None:
                 block.append("" if self.nodes[piece[0]].hidden else piece[1])
             elif block:
@@ -215,7 +233,7 @@ class Page:
 
 def main_text(source: str | None) -> str:
     page = Page(source or "")
-    return " ".join(page.blocks(page.main_node()))
+    return " ".join(page.blocks(*page.main_part()))
 
 
 def main_texts(source: Column) -> Column:

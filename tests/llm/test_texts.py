@@ -136,6 +136,17 @@ PAGES = {
 }
 
 
+PARAGRAPHS = [f"Paragraph {n} of the article has some more words than a teaser, and no links." for n in range(6)]
+ARTICLE = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
+TEASER = "<article><h3>Other news</h3><p>Read on.</p></article>"
+PAGES |= {
+    f"<body><div><a href=1>Home</a></div><div>{ARTICLE}</div></body>": " ".join(PARAGRAPHS),
+    f"<body><div>{ARTICLE}</div>{TEASER}</body>": " ".join(PARAGRAPHS),
+    f"<body><div>{TEASER}<div>{ARTICLE}</div></div></body>": " ".join(PARAGRAPHS),
+    f"<body><div><section>{ARTICLE}</section><section><p>The end.</p></section></div>{TEASER}</body>": " ".join([*PARAGRAPHS, "The end."]),
+}
+
+
 def test_main_text(spark):
     frame = spark.createDataFrame([(page,) for page in PAGES], "html string")
     for page, text in frame.select("html", html_text.main_texts(F.col("html"))).collect():
