@@ -87,7 +87,10 @@ def derivatives(responses: DataFrame, *keep: str) -> DataFrame:
 
 
 def record_text(records: DataFrame) -> DataFrame:
-    """Derived records with ``record``: the WARC record as text, ready to be written one after another."""
+    """Derived records with ``record``: the WARC record as text, ready to be written one after another.
+
+    The source record's own WARC headers follow the record's, their names led by ``Source-``, as they would contradict them otherwise.
+    """
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
     fields = {
         "WARC-Type": "record_type",
@@ -96,10 +99,14 @@ def record_text(records: DataFrame) -> DataFrame:
         "WARC-Target-URI": "target_uri",
         "WARC-Date": "date",
         "WARC-Block-Digest": "block_digest",
+        "WARC-Payload-Digest": "payload_digest",
         "Content-Type": "content_type",
         "Content-Length": "content_length",
     }
     ids = {"record_id", "refers_to"}
     value = lambda column: F.concat(F.lit("<"), F.col(column), F.lit(">")) if column in ids else F.col(column)
     head = [F.coalesce(line(name, value(column)), F.lit("")) for name, column in fields.items()]
+    one_line = lambda header: F.regexp_replace(F.coalesce(header, F.lit("")), r"[\r\n]+", " ")
+    headers = F.transform(F.map_entries("source_headers"), lambda e: F.concat(F.lit("Source-"), one_line(e["key"]), F.lit(": "), one_line(e["value"]), F.lit("\r\n")))
+    head.append(F.coalesce(F.array_join(headers, ""), F.lit("")))
     return records.withColumn("record", F.concat(F.lit("WARC/1.1\r\n"), *head, F.lit("\r\n"), "block", F.lit("\r\n\r\n")))

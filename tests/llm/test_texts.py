@@ -166,4 +166,7 @@ def test_derived_records_refer_to_their_response(spark):
     assert '"title": "A & b"' in about.block and '"links": ["/x"]' in about.block
     assert text.payload_digest == about.payload_digest == warc_derivatives.digest(body.encode())
     assert text.block_digest == warc_derivatives.digest(text.block.encode())
+    for record in (text, about):
+        head = record.record.split("\r\n\r\n")[0].split("\r\n")
+        assert f"WARC-Payload-Digest: {record.payload_digest}" in head and "Source-WARC-Type: response" in head
     assert "WARC-Refers-To: <urn:1>\r\n" in text.record and text.record.endswith("\r\n\r\nlink\nText\r\n\r\n")
