@@ -91,8 +91,9 @@ class LanguageModel:
 
 
 def fit(examples: DataFrame, how: Training = Training(), families: dict[str, tuple[str, ...]] = FAMILIES) -> LanguageModel:
-    """Learns from rows of ``text`` and ``lang``.  About ``how.texts`` rows of each language are used."""
-    counts = {row["lang"]: row["count"] for row in examples.groupBy("lang").count().collect()}
+    """Learns from rows of ``text`` and ``lang``.  About ``how.texts`` distinct texts of each language are used, each once."""
+    code = F.xxhash64("text", F.lit("sample"))
+    counts = {row["lang"]: row["count"] for row in examples.select("lang", code).distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
     family_of = {language: family for family, members in families.items() for language in members}
     grouped: dict[str, list[int]] = {}
@@ -102,7 +103,7 @@ def fit(examples: DataFrame, how: Training = Training(), families: dict[str, tup
     if not languages:
         return model
     share = F.create_map(*[F.lit(x) for language in languages for x in (language, min(1.0, how.texts / counts[language]))])
-    chosen = examples.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = examples.where(F.pmod(code, F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).select("lang", "text").distinct()
 
     def measure(part: pa.Array) -> dict[str, object]:
         words = WordTable.of(tx.Texts(part), tx.LETTERS)

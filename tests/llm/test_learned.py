@@ -32,6 +32,14 @@ def test_languages(spark):
     assert nothing.predict(pa.array(["text"]))["lang_pred"] == ["und"]
 
 
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(language_id, "_machine", lambda text, feature, value, side, how: (used.append(len(side)), (np.zeros(2**language_id.BITS), 0.0))[1])
+    rows = [(language, text_of(language, 20)) for language in ("en", "de") for _ in range(30)]
+    language_id.fit(spark.createDataFrame(rows + rows[:1] * 500, "lang string, text string"))
+    assert set(used) == {60}
+
+
 def test_toxicity_learns_from_unlabelled_texts(spark):
     def row(number: int, toxic: bool) -> tuple[int, str]:
         words = text_of("en", 40).split()
