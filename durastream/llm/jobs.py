@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from durastream.llm import bpe, html_text, language_id, near_duplicates, phrase_index, quality_classifier, quality_rules, token_counts, toxicity
+from durastream.llm import bpe, byte_bpe, collocations, html_text, language_id, near_duplicates, periodic_runs, phrase_index, quality_classifier, quality_rules, token_counts, toxicity
 from durastream.llm.frames import fold, saved
 from durastream.llm.hashed_text import sample_of_about
 from durastream.session import read_table
@@ -60,6 +60,45 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("doc_id", codes.alias("codes")).select("doc_id", "codes.*")
 
 
+def document_byte_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each document by the byte-level tokenizer for many languages, with digests of the ids and the decoded text."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    coded = read_table(spark, data_dir, "documents").select("doc_id", byte_bpe.token_ids(F.col("text"), ranks).alias("ids"))
+    back = byte_bpe.decoded(F.col("ids"), ranks)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(back, 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two to four words in each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def periodic_run_summary(documents: DataFrame) -> DataFrame:
+    """For each document, its periodic runs of words: how many, the one that repeats most often, and digests.
+
+    ``documents`` has ``doc_id`` and ``text``.  Of runs that repeat equally often the first counts, then the one of
+    the smaller period.  Without runs, its four columns are null.
+    """
+    found = documents.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    more = F.aggregate("runs", F.element_at("runs", 1), lambda best, r: F.when(r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return found.withColumn("best", F.when(F.size("runs") > 0, more)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of near duplicates: the smallest doc_id of the group, and the group's size."""
     groups = saved(near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents")), "document-groups")
