@@ -2,8 +2,10 @@
 
 import os
 import random
+import sys
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -47,15 +49,18 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks, library):
         assert bytes(back).decode() == (text or "")
 
 
-def test_characters_of_all_scripts_are_split_as_by_the_library(ranks, library):
-    encoder = byte_bpe.Encoder(ranks, byte_bpe.SPLIT_PATTERN)
-    differing = []
-    for code in range(1, 0x20000):
-        if not 0xD800 <= code < 0xE000:
-            text = f"a{chr(code)}1 {chr(code)}!"
-            if encoder.ids(text) != library.encode_ordinary(text):
-                differing.append(hex(code))
-    assert not differing
+def test_every_character_is_split_as_by_the_library(ranks, library):
+    texts = [f"a{chr(code)}1 {chr(code)}!" for code in range(1, sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    found = byte_bpe.Encoder(ranks, byte_bpe.SPLIT_PATTERN).ids(texts)
+    assert [text for text, ids in zip(texts, found, strict=True) if np.frombuffer(ids, np.int32).tolist() != library.encode_ordinary(text)] == []
+
+
+@pytest.mark.parametrize("length", [2, 3, 17, 63, 64, 65, 400])
+def test_matches_of_any_length(length, ranks, library):
+    rng = random.Random(length)
+    words = ["".join(rng.choices(letters, k=length)) for letters in ("ab", "etaoinsh", "éßabc", "人東") for _ in range(200)]
+    found = byte_bpe.Encoder(ranks, byte_bpe.SPLIT_PATTERN).ids(words)
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == [library.encode_ordinary(word) for word in words]
 
 
 def test_an_empty_table_has_no_ids(spark, ranks):
