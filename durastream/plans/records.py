@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from durastream.functions.records import RECORD_FIELDS, RECORD_SCHEMA
 from durastream.operators import records as ops
+from durastream.operators.compaction import compact
 from durastream.session import new_work_dir, read_table
 from durastream.sources.landed import decoded_records
 
@@ -84,3 +85,9 @@ def records_per_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_distinct_approx_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.zip_distinct_by_state(read_table(spark, data_dir, "landed_lines"))
+
+
+def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landing day's lines rewritten in files of at most 10 MB: files and lines read, bytes, and files written."""
+    work = new_work_dir(spark, "landing-compaction")
+    return compact(read_table(spark, data_dir, "landed_lines"), f"{work}/table", work)
