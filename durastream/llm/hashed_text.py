@@ -71,10 +71,15 @@ def expand(keys: np.ndarray, sorted_keys: np.ndarray, values: np.ndarray) -> tup
     return place, values[first[place] + np.arange(len(place)) - np.repeat(np.cumsum(counts) - counts, counts)]
 
 
+def hash_limit(most: int, total: int) -> int | None:
+    """Of ``total`` rows with evenly spread 64-bit hashes, about ``most`` lie below this; None if all are wanted."""
+    return None if total <= most else most * 2**64 // total - 2**63
+
+
 def sample_of_about(frame: DataFrame, key: str, most: int, total: int) -> DataFrame:
     """About ``most`` of a frame's ``total`` rows, chosen by a hash of their key; all if there are fewer."""
-    share = min(1.0, most / max(total, 1))
-    return frame.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    limit = hash_limit(most, total)
+    return frame if limit is None else frame.where(F.xxhash64(F.col(key), F.lit("sample")) < F.lit(limit))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -107,12 +107,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Learns from the documents of folds 0 and 2 of three; the labels of fold 1 stay unseen."""
+    """Learns from the documents of folds 0 and 2 of three; the labels of fold 1 stay unseen.
+
+    The toxic examples are chosen among the labels, so that the list of their ids is small and no text is shuffled.
+    """
     learned = fold("doc_id", 3) != 1
     known = labels.where(learned & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
-    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    n_known, n_toxic = known.agg(F.count("*"), F.coalesce(F.sum(F.col("toxic").cast("long")), F.lit(0))).first()
     texts = documents.where(learned).select("doc_id", "text")
-    return toxicity.fit(texts.join(known.where("toxic = 1"), "doc_id", "left_semi"), texts, prior)
+    chosen = sample_of_about(known.where("toxic = 1").select("doc_id"), "doc_id", toxicity.Training.positives, n_toxic)
+    return toxicity.fit(texts.join(F.broadcast(chosen), "doc_id", "left_semi"), texts, n_toxic / max(n_known, 1))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

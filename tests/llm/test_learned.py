@@ -4,13 +4,14 @@ All texts are random words made up for the tests.
 """
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from durastream.llm import components, language_id, near_duplicates, quality_classifier, toxicity
+from durastream.llm import components, hashed_text, jobs, language_id, near_duplicates, quality_classifier, toxicity
 
 random.seed(3)
 SYLLABLES = {"en": ["th", "er", "ing", "wh", "ed"], "de": ["sch", "ung", "ein", "pf", "ü"], "fr": ["eau", "é", "oi", "que", "aux"], "es": ["ción", "ñ", "ll", "os", "rr"]}
@@ -121,3 +122,26 @@ def test_components(spark):
     links = [(n, n + 1) for n in range(1, 40)] + [(100, n) for n in range(101, 150)] + [(7, 7), (200, 201), (201, 200)]
     found = dict(map(tuple, components.components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert found == {n: 1 for n in range(1, 41)} | {n: 100 for n in range(100, 150)} | {200: 200, 201: 200}
+
+
+def test_samples_stay_whole_in_tables_of_any_size(spark):
+    """The share of rows below the limit gives the wanted number, also for tables far larger than a test can hold."""
+    for total in (100_000, 12_000_000_001, 50_000_000_000, 10**15):
+        assert (hashed_text.hash_limit(6_000, total) + 2**63) / 2**64 * total == pytest.approx(6_000, rel=0.001)
+    ids = spark.range(20_000)
+    assert hashed_text.sample_of_about(ids, "id", 30_000, 20_000).count() == 20_000
+    assert hashed_text.sample_of_about(ids, "id", 2_000, 20_000).count() == pytest.approx(2_000, rel=0.1)
+
+
+def test_documents_are_scored_for_toxicity_by_other_documents_labels(spark, tmp_path):
+    """Columns, folds and threshold of the job, on made-up texts of which every fifth holds a made-up insult."""
+    rows = [(i, f"plain words number {i % 89} about the weather" + (" you zorgish blatherer" if i % 5 == 0 else "")) for i in range(900)]
+    spark.createDataFrame([*rows, (None, None), (901, "")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i % 5 == 0)) for i, _ in rows if i % 2] + [(i, 1) for i in range(0, 900, 10)] + [(5000, 1), (3, None)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = jobs.document_toxicity(spark, str(tmp_path)).collect()
+    assert len(found) == 902
+    for row in found:
+        assert row.held_out == (row.doc_id is not None and zlib.crc32(str(row.doc_id).encode()) % 3 == 1)
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
+    assert np.mean([row.predicted == (row.doc_id % 5 == 0) for row in found if row.held_out and row.doc_id < 900]) > 0.95
