@@ -76,10 +76,11 @@ def is_json_object(raw: Column) -> Column:
     return F.regexp_like(raw, F.lit(f"^{_JSON_WS}\\{{")) & is_json_value(raw)
 
 
-def quote_numbers(raw: Column) -> Column:
+def quote_numbers(raw: Column, mark: Column | None = None) -> Column:
     """The JSON text with every number put in quotes, so that parsing it as
-    text keeps the number as written."""
-    return F.regexp_replace(raw, _NEXT_NUMBER, '$1"$2"')
+    text keeps the number as written; behind a ``mark`` (digits), if given."""
+    quoted = '$1"$2"' if mark is None else F.concat(F.lit('$1"'), mark, F.lit('$2"'))
+    return F.regexp_replace(raw, F.lit(_NEXT_NUMBER), quoted)
 
 
 def decode_record(raw: Column) -> Column:

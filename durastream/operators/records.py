@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from durastream.functions.paths import strip_ws
-from durastream.functions.records import is_blank, is_json_object, line_problem
+from durastream.functions.records import RECORD_FIELDS, is_blank, is_json_object, line_problem, quote_numbers
+from durastream.operators.copies import distinct_copies
 from durastream.sources.landed import decoded_records, distinct_lines, record_lines
 
 
@@ -168,3 +169,42 @@ def zip_distinct_by_state(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_records"),
         F.approx_count_distinct("Zipcode", rsd).alias("approx_zips"),
     )
+
+
+def schema_drift(landed: DataFrame) -> DataFrame:
+    """The fields that record lines really carry, by kind of value, next to the declared schema.
+
+    One row for each field and ``json_type``: string, integer (a number without a point or exponent), fraction, boolean,
+    null, object or array, or ``absent`` for lines without a declared field.  ``n_lost`` counts lines whose value the
+    declared schema drops or nulls, and ``first_landed_at`` tells since when such values arrive.  Lines that are not one
+    JSON object are skipped.
+
+    Each number is first put in quotes behind a mark of its line, so that it is told from text and keeps its spelling.
+    """
+    lines = landed.where(is_json_object(F.col("raw"))).withColumn("mark", F.xxhash64("raw").cast("string"))
+    fields = F.expr("try_variant_get(try_parse_json(marked), '$', 'map<string, variant>')")
+    found = lines.withColumn("marked", quote_numbers(F.col("raw"), F.col("mark"))).select("file_path", "line_no", "landed_at", "mark", fields.alias("fields"))
+
+    def entry(name: Column, value: Column) -> Column:
+        kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+        number = F.when(kind == "STRING", F.when(text.startswith(F.col("mark")), F.substring(text, F.length("mark") + 1, F.length(text))))
+        named = (
+            F.when(number.isNotNull(), F.when(F.regexp_like(number, F.lit("[.eE]")), "fraction").otherwise("integer"))
+            .when(kind == "VOID", "null").when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise(F.lower(kind))
+        )
+        fits = (named == "integer") & number.try_cast("int").isNotNull()
+        declared = name.isin(RECORD_FIELDS)
+        lost = (named != "null") & (~declared | ((name == "RecordNumber") & ~F.coalesce(fits, F.lit(False))))
+        return F.struct(name.alias("field"), named.alias("json_type"), lost.alias("lost"))
+
+    carried = F.transform(F.map_entries("fields"), lambda e: entry(e["key"], e["value"]))
+    missing = F.array_except(F.array(*map(F.lit, RECORD_FIELDS)), F.map_keys("fields"))
+    absent = F.transform(missing, lambda name: F.struct(name.alias("field"), F.lit("absent").alias("json_type"), F.lit(False).alias("lost")))
+    # Copies of a line are reduced to one while only its short entries are left.
+    entries = distinct_copies(found.select("file_path", "line_no", "landed_at", F.concat(carried, absent).alias("entries")), ["file_path", "line_no"])
+    return entries.select("landed_at", F.inline("entries")).groupBy("field", "json_type").agg(
+        F.first(F.col("field").isin(RECORD_FIELDS)).alias("is_declared"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if("lost").alias("n_lost"),
+        F.min("landed_at").alias("first_landed_at"),
+    )

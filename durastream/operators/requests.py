@@ -152,6 +152,34 @@ def rename_commits(requests: DataFrame) -> DataFrame:
     )
 
 
+def rename_copy_bytes(requests: DataFrame) -> DataFrame:
+    """Bytes that each run copied through write-then-rename commits, and bytes that it wrote directly.
+
+    A commit is a copy of an object that the run put before and deletes afterwards; it copied the bytes of the latest
+    such put.  A put whose object the run doesn't copy at its time or later is direct.  Puts are found as of the copy's
+    time, hour by hour, so an object with very many requests is not gathered in one task.
+    """
+    r = run_requests(requests, "ts", "api", "status", "copy_source", "bucket", "object_key", "rx_bytes").withColumn("id", F.col("request_id"))
+    key = ["run_id", "b", "k"]
+    named = F.col("object_key").isNotNull()
+    puts = r.where((F.col("api") == "s3.PutObject") & (F.col("status") == 200))
+    keyed_puts = puts.where(named).select("run_id", F.col("bucket").alias("b"), F.col("object_key").alias("k"), "ts", "id", "rx_bytes")
+    copies = r.where((F.col("api") == "s3.CopyObject") & (F.col("status") == 200) & F.col("copy_source").contains("/")).select(
+        "run_id", F.substring_index("copy_source", "/", 1).alias("b"), F.expr("substr(copy_source, instr(copy_source, '/') + 1)").alias("k"), "ts", "id")
+    last_copy = copies.groupBy(*key).agg(F.max("ts").alias("last_copy"))
+    read_later = F.coalesce(F.col("last_copy") >= F.col("ts"), F.lit(False))
+    direct = keyed_puts.join(last_copy, key, "left").where(~read_later).select("run_id", "rx_bytes")
+    direct = direct.unionByName(puts.where(~named).select("run_id", "rx_bytes"))
+    deletes = r.where(named & (F.col("api") == "s3.DeleteObject") & F.col("status").isin(200, 204)).groupBy(
+        "run_id", F.col("bucket").alias("b"), F.col("object_key").alias("k")).agg(F.max("ts").alias("last_delete"))
+    found = asof_latest(copies, keyed_puts.withColumn("put", F.struct("ts", "id")), key, "ts", "ts", "put", ["rx_bytes"])
+    renames = found.where("put is not null").join(deletes, key).where(F.col("last_delete") >= F.col("ts"))
+    parts = r.select("run_id", F.lit(0).alias("n_renames"), F.lit(0).alias("copied_bytes"), F.lit(0).alias("n_direct"), F.lit(0).alias("direct_bytes")).distinct()
+    parts = parts.unionByName(renames.select("run_id", F.lit(1).alias("n_renames"), F.col("rx_bytes").alias("copied_bytes")), allowMissingColumns=True)
+    parts = parts.unionByName(direct.select("run_id", F.lit(1).alias("n_direct"), F.col("rx_bytes").alias("direct_bytes")), allowMissingColumns=True)
+    return parts.groupBy("run_id").agg(*[F.sum(c).cast("long").alias(c) for c in parts.columns[1:]])
+
+
 def hourly_errors(requests: DataFrame) -> DataFrame:
     """Calls and client and server errors per API and UTC hour of ``ts``."""
     r = distinct_requests(requests, "api", "ts", "status")

@@ -91,3 +91,8 @@ def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landing day's lines rewritten in files of at most 10 MB: files and lines read, bytes, and files written."""
     work = new_work_dir(spark, "landing-compaction")
     return compact(read_table(spark, data_dir, "landed_lines"), f"{work}/table", work)
+
+
+def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and kinds of values that landed records carry, and how many of them the declared schema loses."""
+    return ops.schema_drift(read_table(spark, data_dir, "landed_lines"))

@@ -158,3 +158,7 @@ def request_log_merge(spark: SparkSession, data_dir: str, replay_batch: int = 1)
     replay = numbered.where(F.col("_batch") == replay_batch).drop("_batch")
     insert_new_keys(table, replay, replay_batch, ["request_id"])
     return spark.read.parquet(table).drop("batch")
+
+
+def rename_copy_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.rename_copy_bytes(read_table(spark, data_dir, "api_requests"))
