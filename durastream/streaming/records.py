@@ -103,6 +103,21 @@ def zip_counts(spark: SparkSession, landing: str, checkpoint: str, snapshots: st
     return write_complete_snapshots(keyed_count(records, "Zipcode"), checkpoint, snapshots)
 
 
+#: The tax fields that some records carry beside the declared record schema.
+WAGE_SCHEMA = StructType().add("State", "string").add("TaxReturnsFiled", "long").add("TotalWages", "long")
+
+
+def state_wages(spark: SparkSession, landing: str, checkpoint: str, snapshots: str,
+                max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """Running sums of tax returns and wages per State text, emitted whole after every batch as a snapshot.
+
+    Sums are null where no record has a value; so is ``wages_per_return`` without returns."""
+    records = read_records(spark, landing, max_files_per_trigger, schema=WAGE_SCHEMA, numbered=False)
+    sums = records.groupBy("State").agg(
+        F.count(F.lit(1)).alias("n_records"), F.sum("TaxReturnsFiled").alias("tax_returns"), F.sum("TotalWages").alias("total_wages"))
+    return write_complete_snapshots(sums.withColumn("wages_per_return", F.try_divide("total_wages", "tax_returns")), checkpoint, snapshots)
+
+
 def zip_top_k(spark: SparkSession, landing: str, checkpoint: str, out: str, k: int = 10) -> DataStreamWriter:
     """After every batch, the k most frequent non-null zip codes so far,
     ranked with ties (rank = 1 + zip codes with a larger count)."""

@@ -194,3 +194,14 @@ def test_request_delivered_hours_late_is_kept_once(spark, dirs):
         stream = rq.read_log_stream(spark, dirs["landing"], spark.createDataFrame([], schema).schema)
         run(rq.first_deliveries(stream, dirs["out"], dirs["checkpoint"]), spark, state_parts=2, state_store="rocksdb")
     assert sorted(r.request_id for r in rs.read_committed(spark, dirs["out"]).collect()) == ["a", "b", "late"]
+
+
+def test_state_wages_add_up_over_restarts(spark, dirs):
+    """Made-up tax records: whole numbers count; text, fractions and numbers beyond 64 bits don't."""
+    first = ['{"State":"PR","TaxReturnsFiled":2,"TotalWages":10}', '{"State":"PR","TaxReturnsFiled":"2","TotalWages":5}', '{"State":"pr","TotalWages":1.5}', "{", ""]
+    second = ['{"State":"PR","TaxReturnsFiled":2,"TotalWages":10}', '{"State":"TX","TaxReturnsFiled":0,"TotalWages":3}', '{"TotalWages":99999999999999999999}']
+    for name, lines in (("a.json", first), ("b.json", second)):
+        _write(dirs["landing"], name, lines)
+        run(rs.state_wages(spark, dirs["landing"], dirs["checkpoint"], dirs["out"]), spark, state_parts=2)
+    found = {r[0]: tuple(r)[1:] for r in latest_batch(spark, dirs["out"]).drop("batch_id").collect()}
+    assert found == {"PR": (3, 4, 25, 6.25), "pr": (1, None, None, None), "TX": (1, 0, 3, None), None: (2, None, None, None)}
