@@ -24,6 +24,10 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _RAW = frozenset("script style textarea title noscript template iframe svg math object select button canvas audio video".split())
 #: What such an element holds is no markup, so nothing but its own closing tag ends it.
 _RAW_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>", re.I) for tag in _RAW}
+#: Without a closing tag, only these hide the rest of the page; the others would take the article with them.
+_TO_THE_END = frozenset("script style".split())
+#: These don't lie within one another: where a second one begins, the first was never closed.
+_APART = {tag: re.compile(rf"<{tag}(?![^\s/>])", re.I) for tag in "textarea title noscript iframe select button canvas audio video".split()}
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr img".split())
 #: Elements that are a piece of an article, never all of it.
 _TEXT_BLOCKS = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd tr th caption figcaption".split())
@@ -79,6 +83,16 @@ def _outside(tag: str, attributes: str, within_article: bool) -> float:
     return 0
 
 
+def _after_hidden(source: str, at: int, tag: str, empty: bool) -> int:
+    """Where the page goes on after an element that hides its content, whose opening tag ends at ``at``."""
+    if empty and tag not in _TO_THE_END:
+        return at
+    end = _RAW_END[tag].search(source, at)
+    if not end:
+        return len(source) if tag in _TO_THE_END else at
+    return at if tag in _APART and _APART[tag].search(source, at, end.start()) else end.end()
+
+
 class Page:
     """The nodes of a page in order, and its text as pieces with their nodes; None between pieces ends a block."""
 
@@ -97,9 +111,7 @@ class Page:
             if closing:
                 self._close(stack, {tag})
             elif tag in _RAW:
-                if not (match[3].rstrip().endswith("/") and tag == "svg"):
-                    end = _RAW_END[tag].search(source, at)
-                    at = end.end() if end else len(source)
+                at = _after_hidden(source, at, tag, match[3].rstrip().endswith("/"))
             elif tag in _EMPTY:
                 self.nodes[stack[-1]].tags += 1
             else:

@@ -170,3 +170,14 @@ def test_derived_records_refer_to_their_response(spark):
         head = record.record.split("\r\n\r\n")[0].split("\r\n")
         assert f"WARC-Payload-Digest: {record.payload_digest}" in head and "Source-WARC-Type: response" in head
     assert "WARC-Refers-To: <urn:1>\r\n" in text.record and text.record.endswith("\r\n\r\nlink\nText\r\n\r\n")
+
+
+def test_elements_without_a_closing_tag_leave_the_article(spark):
+    """Made-up pages whose hidden elements are unclosed, closed in themselves, or followed by a second one."""
+    article = "<article><p>" + "The river rose again last night. " * 9 + "</p></article>"
+    text = " ".join(["The river rose again last night."] * 9)
+    whole = ["<iframe src='x'/>{}", "<object data=x />{}<object></object>", "<button>{}<button>Send</button>", "<nav><select><option>a</nav>{}", "<svg/>{}", "<canvas>{}", "<script>var a='<button>';</script>{}"]
+    for page in whole:
+        assert text in html_text.main_text(f"<html><body>{page.format(article)}</body></html>"), page
+    assert html_text.main_text(f"<body><button>Send</button><select><option>Red</select>{article}<style>p {{}}") == text
+    assert html_text.main_text(f"<body><script>open {article}") == ""
