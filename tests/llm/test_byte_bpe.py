@@ -1,5 +1,6 @@
 """Byte-level token ids against the ``tiktoken`` library, and exact round trips."""
 
+import hashlib
 import os
 import random
 import sys
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from durastream.llm import byte_bpe
+from durastream.llm import byte_bpe, jobs
 
 ODD_TEXTS = [
     None,
@@ -67,3 +68,15 @@ def test_an_empty_table_has_no_ids(spark, ranks):
     rows = spark.createDataFrame([], "text string")
     ids = rows.select(byte_bpe.token_ids(rows["text"], ranks).alias("ids"))
     assert ids.select(byte_bpe.decoded(ids["ids"], ranks)).collect() == []
+
+
+def test_digests_of_whole_documents(spark, sf0001, library):
+    texts = dict(spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect())
+    rows = jobs.document_byte_token_ids(spark, sf0001).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        ids = library.encode_ordinary(text)
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
