@@ -3,14 +3,15 @@
 A text is the weighted set of its five-word shingles.  A shingle weighs as much as it occurs in the text, times
 the mean inverse document frequency of its words.  Improved consistent weighted sampling draws a signature from
 the set: two texts share a sample about as often as their weighted Jaccard similarity.  Texts
-that share all samples of a band meet in a bucket, and there the exact similarity decides.
+that share all samples of a band meet in a bucket.  There their whole signatures are compared, and
+where these come close, the exact similarity decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,27 @@ from durastream.llm.hashed_text import WordTable, mixed
 COMMON_SHARE = 0.001
 #: A shingle's hash picks one of so many rows of random numbers, which are worked out once.
 DRAWS = 2**18
+#: The weight of a shingle that occurs once is 1 and so many parts of this many, so that its samples are looked up.
+STEPS = 16
+#: Samples of a band: a byte each of a long.
+ROWS = 8
+#: A bucket's texts are dealt to blocks of about this many, and a task compares two blocks at a time.
+BLOCK = 1000
+#: Pairs of signatures compared at once.
+PAIRS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
 class Method:
     words: int = 5
     similarity: float = 0.8
-    #: With 32 bands of 8 samples, texts of similarity 0.8 meet with a chance of 99.7 %, of 0.9 always, of 0.3 hardly ever.
+    #: With 32 bands of ``ROWS`` samples, texts of similarity 0.8 meet with a chance of 99.7 %, of 0.9 always, of 0.3 hardly ever.
     bands: int = 32
-    rows: int = 8
+
+    @property
+    def spread(self) -> float:
+        """The standard deviation of the share of equal samples between texts that are just similar enough."""
+        return (self.similarity * (1 - self.similarity) / (self.bands * ROWS)) ** 0.5
 
 
 @dataclass
@@ -72,12 +85,22 @@ def word_weights(documents: DataFrame, text: str) -> WordWeights:
 
 @cache
 def _draws(samples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The random numbers of consistent weighted sampling: scale, logarithmic rank at level 0 and shift of each sample, in ``DRAWS`` overlapping rows."""
+    """The random numbers of consistent weighted sampling: scale, logarithmic rank at level 0 and shift of each sample, for ``DRAWS`` overlapping rows."""
     uniform = lambda seed: ((mixed(np.arange(DRAWS + samples - 1, dtype=np.uint64), seed) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
     scale, shift = -np.log(uniform(12) * uniform(13)), uniform(16)
     rank = np.log(-np.log(uniform(14) * uniform(15))) + scale * (shift - 1)
-    scales, ranks, shifts = (np.lib.stride_tricks.sliding_window_view(x.astype(np.float32), samples) for x in (scale, rank, shift))
-    return scales, ranks, shifts
+    return scale.astype(np.float32), rank.astype(np.float32), shift.astype(np.float32)
+
+
+def _ranks(weights: np.ndarray, scale: np.ndarray, rank: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """The logarithmic ranks of shingles at the level of their weights."""
+    return rank - np.floor(np.log(weights).astype(np.float32) / scale + shift) * scale
+
+
+@cache
+def _ranks_of_steps(samples: int) -> np.ndarray:
+    """The ranks by every row of random numbers for each weight of a shingle that occurs once, one weight after the other."""
+    return np.concatenate([_ranks(np.float64(1 + step / STEPS), *_draws(samples)) for step in range(STEPS + 1)])
 
 
 @dataclass
@@ -102,7 +125,7 @@ class Shingles:
         whole = np.zeros(len(starts), np.uint64)
         for place in range(size):
             whole = mixed(whole + np.where(starts + place < stops, hashes[starts + place], 0).astype(np.uint64), place + 1)
-        weight = texts.between(word_weight, starts, stops) / np.maximum(stops - starts, 1)
+        weight = np.rint(texts.between(word_weight, starts, stops) / np.maximum(stops - starts, 1) * STEPS) / STEPS
         text = words.text[starts]
         order = np.lexsort((whole, text))
         text, whole, weight = text[order], whole[order], weight[order]
@@ -113,21 +136,26 @@ class Shingles:
     def signature(self, texts: int, samples: int) -> np.ndarray:
         """``samples`` consistent weighted samples of each text, every one drawn from all its shingles; 0 for a text without any.
 
-        The sampled shingle is the one of the lowest rank.  The rank stands for it: it depends on nothing but the shingle and the level of its weight.
+        The sampled shingle is the one of the lowest rank.  The rank stands for it: it depends on nothing but the shingle and the level of its weight,
+        and its last eight bits are mixed with the shingle's name, so that long texts, which between them use every row of random numbers, agree only on what they share.
         """
-        scales, ranks, shifts = _draws(samples)
-        draws = (mixed(self.hashes, 11) % np.uint64(DRAWS)).astype(np.int64)
-        log_weights = np.log(self.weights).astype(np.float32)[:, None]
+        ranks = np.lib.stride_tricks.sliding_window_view(_ranks_of_steps(samples), samples)
+        names = (mixed(self.hashes, 17) >> np.uint64(56)).astype(np.uint32)[:, None]
+        row = (mixed(self.hashes, 11) % np.uint64(DRAWS)).astype(np.int64)
+        step_of = np.rint((self.weights - 1) * STEPS).astype(np.int64)
+        heavy = step_of > STEPS
+        place = row + np.where(heavy, 0, step_of) * (DRAWS + samples - 1)
         lowest = np.full((texts, samples), np.inf, np.float32)
         step = max(1, 2**16 // samples)
         for start in range(0, len(self.text), step):
             here = slice(start, start + step)
-            scale, rank, shift = scales[draws[here]], ranks[draws[here]], shifts[draws[here]]
-            level = log_weights[here] / scale
-            level += shift
-            np.floor(level, out=level)
-            level *= scale
-            rank -= level
+            rank = ranks[place[here]]
+            more = np.flatnonzero(heavy[here])
+            if len(more):
+                windows = (np.lib.stride_tricks.sliding_window_view(x, samples)[row[here][more]] for x in _draws(samples))
+                rank[more] = _ranks(self.weights[here][more][:, None], *windows)
+            bits = rank.view(np.uint32)
+            bits ^= names[here]
             text = self.text[here]
             first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
             lowest[text[first]] = np.minimum(lowest[text[first]], np.minimum.reduceat(rank, first, axis=0))
@@ -147,20 +175,108 @@ def similarities(a: pa.Array, b: pa.Array, size: int, common: WordWeights) -> np
     return np.where(union > 0, shared / np.where(union > 0, union, 1), 1.0)
 
 
-def _buckets(texts: DataFrame, method: Method, common: WordWeights) -> DataFrame:
-    """``bucket`` and ``node`` for every band of every text."""
+def _signed(texts: DataFrame, method: Method, common: WordWeights) -> DataFrame:
+    """``node`` and ``bands`` of every distinct text: one long for each band, made of a byte for each of its samples."""
 
     def bands(part: pa.Array) -> dict[str, object]:
-        signature = Shingles.of(part, method.words, common).signature(len(part), method.bands * method.rows)
-        keys = np.tile(np.arange(method.bands, dtype=np.uint64), (len(part), 1))
-        for row in signature.reshape(len(part), method.rows, method.bands).transpose(1, 0, 2):
-            keys = mixed(keys + row, 21)
+        signature = Shingles.of(part, method.words, common).signature(len(part), method.bands * ROWS)
+        samples = (mixed(signature, 21) >> np.uint64(56)).astype(np.uint8)
         ends = np.arange(len(part) + 1, dtype=np.int32) * method.bands
-        return {"bands": pa.ListArray.from_arrays(ends, pa.array(keys.ravel().astype(np.int64)))}
+        return {"bands": pa.ListArray.from_arrays(ends, pa.array(samples.reshape(-1, ROWS).view(np.int64).ravel()))}
 
     signed = texts.select("node", tx.text_column(F.col("text"), bands, {"bands": "array<long>"}).alias("signed"))
-    once = signed.groupBy("node").agg(F.first("signed.bands").alias("bands"))
-    return once.select(F.explode("bands").alias("bucket"), "node")
+    return signed.groupBy("node").agg(F.first("signed.bands").alias("bands"))
+
+
+def _later_partners(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of row numbers to compare, some at a time, from rows sorted by ``bucket``, ``low``, ``high`` and ``own``.
+
+    Rows of one block meet all later ones; rows of two blocks meet those of the other.
+    """
+    bucket, low, high, own = (rows[name].to_numpy() for name in ("bucket", "low", "high", "own"))
+    number = np.arange(len(bucket))
+    first = np.append(True, (bucket[1:] != bucket[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[: len(bucket)]
+    group = np.cumsum(first) - 1
+    ends = np.append(np.flatnonzero(first), len(bucket))[1:][group]
+    others = ends - np.bincount(group, own == high)[group].astype(np.int64)
+    start = np.where(low == high, number + 1, np.where(own == low, others, ends))
+    done = np.append(0, np.cumsum(ends - start))
+    at = 0
+    while at < len(bucket):
+        stop = max(at + 1, int(np.searchsorted(done, done[at] + PAIRS_AT_ONCE, "right")) - 1)
+        left = np.repeat(number[at:stop], (ends - start)[at:stop])
+        yield left, start[left] + np.arange(len(left)) - (done[left] - done[at])
+        at = stop
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of sorted batches, in tables that never cut the rows of one bucket and pair of blocks."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table]).combine_chunks()
+        same = np.ones(len(table), bool)
+        for name in ("bucket", "low", "high"):
+            column = table[name].to_numpy()
+            same &= column == column[-1] if len(column) else True
+        cut = len(table) - int(same.sum())
+        if cut:
+            yield table.slice(0, cut).combine_chunks()
+        rest = table.slice(cut)
+    if rest is not None and len(rest):
+        yield rest.combine_chunks()
+
+
+def _close_pairs(members: DataFrame, signed: DataFrame, method: Method, every: bool) -> DataFrame:
+    """Pairs (``a`` < ``b``) of a bucket's texts, of different components, whose signatures are close.
+
+    ``every`` finds all such pairs, each in the first bucket that both share.  Otherwise a bucket's blocks are searched one by
+    one, in time that grows with the number of texts, and each text is paired with the closest other only.
+    """
+    least = (method.similarity - 3.2 * method.spread) * method.bands * ROWS
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            node, band, component = (rows[name].to_numpy() for name in ("node", "band", "component"))
+            bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, method.bands)
+            samples = bands.view(np.uint8)
+            for left, right in _later_partners(rows):
+                apart = component[left] != component[right]
+                left, right = left[apart], right[apart]
+                if every:
+                    new = (bands[left] == bands[right]).argmax(axis=1) == band[left]
+                    left, right = left[new], right[new]
+                equal = np.count_nonzero(samples[left] == samples[right], axis=1)
+                near = equal >= least
+                a, b, equal = node[left[near]], node[right[near]], equal[near]
+                if not every:
+                    a, b, equal = np.append(a, b), np.append(b, a), np.append(equal, equal)
+                    order = np.lexsort((b, -equal, a))
+                    order = order[np.append(True, np.diff(a[order]) != 0)[: len(a)]]
+                    a, b, equal = a[order], b[order], equal[order]
+                yield pa.RecordBatch.from_pydict({"a": a, "b": b, "equal": equal})
+
+    blocks = F.ceil(F.col("mates") / BLOCK)
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("node", F.lit("block")), blocks))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)) if every else F.col("own")
+    dealt = dealt.withColumn("other", other).join(signed, "node")
+    dealt = dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "band", "component", "bands")
+    keys = ["bucket", "low", "high"]
+    found = dealt.repartition(*keys).sortWithinPartitions(*keys, "own").mapInArrow(compare, "a long, b long, equal long")
+    if not every:
+        found = found.groupBy("a").agg(F.max(F.struct("equal", "b"))["b"].alias("b"))
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``text``, once for each of some nodes.
+
+    The copies of a text are dealt to several tasks, and each hands on one.
+    """
+    parts = 32
+    wanted = nodes.select("node", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    dealt = texts.select("node", "text", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias("part"))
+    return dealt.join(wanted.hint("merge"), ["node", "part"], "left_semi").groupBy("node").agg(F.first("text").alias("text"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, method: Method, common: WordWeights) -> DataFrame:
@@ -175,53 +291,41 @@ def _verified(pairs: DataFrame, texts: DataFrame, method: Method, common: WordWe
                 near = similarities(rows.column(2), rows.column(3), method.words, common) >= method.similarity
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1)], names=["a", "b"]).filter(pa.array(near))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    needed = saved(needed, "candidate-texts")
-    left, right = (needed.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
+    left, right = (texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
     return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _with_component(frame: DataFrame, groups: DataFrame) -> DataFrame:
+    return frame.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", method: Method = Method()) -> DataFrame:
     """Each document's ``key``, ``node`` (a hash of its text) and ``component`` (equal for near duplicates).
 
-    Equal texts are one node.  In each bucket the text that meets most others leads at first: it is compared with all texts
-    that are not in its group yet, and leaves.  About eight leaders follow, then 64, and so on, until every two texts of
-    a bucket have been compared or are in one group.  A bucket of a thousand copies thus takes about a thousand
-    comparisons, not half a million, and no link within a bucket is missed.
+    Equal texts are one node.  Two passes link each text to the closest one outside its group, which joins large groups at
+    a cost that grows with their size.  A last pass compares all texts of a bucket that are not in one group yet, so no
+    link within a bucket is missed.  Only pairs whose signatures come within 3.2 standard deviations of the least
+    similarity have their texts compared: of the pairs that are just similar enough, all but one in a thousand.
 
     Null and empty texts are equal.  Repeated rows stay.
     """
     texts = documents.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     texts = texts.withColumn("node", F.xxhash64("text"))
     common = word_weights(texts, "text")
-    buckets = saved(_buckets(texts, method, common), "buckets")
+    signed = saved(_signed(texts, method, common), "signatures")
+    buckets = signed.select("node", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("bucket"), "band", "node")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("mates")).where("mates > 1")
-    members = saved(buckets.join(shared, "bucket"), "bucket-members")
-    met = members.groupBy("node").agg(F.sum("mates").alias("met"))
-    members = saved(members.join(met, "node").select("bucket", "met", "node", F.col("node").alias("component")), "bucket-members")
-    first = members.groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("first"))
-    members = members.join(first, "bucket").select("bucket", "node", "component", (F.col("node") == F.col("first.node")).alias("leads"))
-    groups, links, leaders = None, [], 1
-    while not members.isEmpty():
-        leading = members.where("leads").select("bucket", F.col("node").alias("a"), F.col("component").alias("group"))
-        pairs = members.join(leading, "bucket").where("component != group and (not leads or node > a)").select("a", F.col("node").alias("b"))
-        pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
-        found = saved(_verified(pairs, texts.select("node", "text"), method, common), "near-texts")
-        if not found.isEmpty():
-            links.append(found)
-        rest = members.where("not leads").select("bucket", "node", "component")
-        if links and groups is None:  # The first links join the large groups; the few later ones are added at the end.
-            groups = saved(components(found), "groups")
-            rest = rest.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        several = rest.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("left")).where("least < most")
-        leaders *= 8
-        one_in = F.greatest(F.lit(1), F.floor(F.col("left") / leaders))
-        leads = F.pmod(F.xxhash64("node", F.lit(leaders)), one_in) == 0
-        members = saved(rest.join(several.select("bucket", "left"), "bucket").select("bucket", "node", "component", leads.alias("leads")), "bucket-members")
-    if len(links) > 1:
-        groups = components(reduce(DataFrame.unionAll, links))
-    found = texts.select("key", "node")
-    if groups is None:
-        return found.withColumn("component", F.col("node"))
-    return found.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    members = saved(buckets.join(shared.hint("merge"), "bucket"), "bucket-members")
+    candidates = saved(_texts_of(members.select("node").distinct(), texts), "candidate-texts")
+    signed = saved(signed.join(candidates.select("node"), "node", "left_semi"), "candidate-signatures")
+
+    members, links = members.withColumn("component", F.col("node")), None
+    for every in (False, False, True):
+        near = saved(_verified(_close_pairs(members, signed, method, every), candidates, method, common), "near-texts")
+        links = near if links is None else links.unionAll(near)
+        groups = saved(components(links), "groups")
+        if not every:
+            members = _with_component(members.drop("component"), groups)
+            several = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("bucket")
+            members = saved(members.join(several, "bucket", "left_semi"), "bucket-members")
+    return _with_component(texts.select("key", "node"), groups).select("key", "node", "component")

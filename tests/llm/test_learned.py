@@ -118,6 +118,30 @@ def test_near_copies_of_short_texts_meet(spark):
     assert len(set(found.values())) >= len(texts) / 2
 
 
+def test_near_copies_in_a_large_group_are_found_as_by_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    words = text_of("en", 130).split()
+    texts = [" ".join(text_of("de", 1) if random.random() < share else w for w in words) for share in (0.005, 0.01, 0.02, 0.03) for _ in range(40)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.key: r.component for r in near_duplicates.near_duplicate_groups(frame).collect()}
+    common = near_duplicates.word_weights(frame, "text")
+    pairs = [(a, b) for b in range(len(texts)) for a in range(b)]
+    near = near_duplicates.similarities(*(pa.array([texts[p[side]] for p in pairs]) for side in (0, 1)), 5, common) >= 0.8
+    want = list(range(len(texts)))
+    for a, b in (p for p, is_near in zip(pairs, near, strict=True) if is_near):
+        want = [want[a] if c == want[b] else c for c in want]
+    assert len(set(want)) > 5
+    assert all((found[a] == found[b]) <= (want[a] == want[b]) for a, b in pairs)
+    assert len(set(found.values())) <= len(set(want)) + 2
+
+
+def test_unrelated_texts_of_a_million_words_share_no_band():
+    common = near_duplicates.WordWeights(np.zeros(0, np.uint64), np.zeros(0))
+    numbers = np.random.default_rng(5).integers(0, 10**6, (2, 10**6))
+    one, other = (near_duplicates.Shingles.of(pa.array([" ".join(map(str, n))]), 5, common).signature(1, 256)[0] for n in numbers)
+    assert (one == other).mean() < 0.1
+
+
 def test_components(spark):
     links = [(n, n + 1) for n in range(1, 40)] + [(100, n) for n in range(101, 150)] + [(7, 7), (200, 201), (201, 200)]
     found = dict(map(tuple, components.components(spark.createDataFrame(links, "a long, b long")).collect()))
