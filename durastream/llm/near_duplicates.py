@@ -240,6 +240,7 @@ def _close_pairs(members: DataFrame, signed: DataFrame, method: Method, every: b
             node, band, component = (rows[name].to_numpy() for name in ("node", "band", "component"))
             bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, method.bands)
             samples = bands.view(np.uint8)
+            closest = [np.zeros(0, np.int64)] * 3
             for left, right in _later_partners(rows):
                 apart = component[left] != component[right]
                 left, right = left[apart], right[apart]
@@ -249,12 +250,15 @@ def _close_pairs(members: DataFrame, signed: DataFrame, method: Method, every: b
                 equal = np.count_nonzero(samples[left] == samples[right], axis=1)
                 near = equal >= least
                 a, b, equal = node[left[near]], node[right[near]], equal[near]
-                if not every:
-                    a, b, equal = np.append(a, b), np.append(b, a), np.append(equal, equal)
-                    order = np.lexsort((b, -equal, a))
-                    order = order[np.append(True, np.diff(a[order]) != 0)[: len(a)]]
-                    a, b, equal = a[order], b[order], equal[order]
-                yield pa.RecordBatch.from_pydict({"a": a, "b": b, "equal": equal})
+                if every:
+                    yield pa.RecordBatch.from_pydict({"a": a, "b": b, "equal": equal})
+                    continue
+                a, b, equal = (np.concatenate(x) for x in zip(closest, (a, b, equal), (b, a, equal), strict=True))
+                order = np.lexsort((b, -equal, a))
+                order = order[np.append(True, np.diff(a[order]) != 0)[: len(a)]]
+                closest = [a[order], b[order], equal[order]]
+            if not every:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in closest], names=["a", "b", "equal"])
 
     blocks = F.ceil(F.col("mates") / BLOCK)
     dealt = members.withColumn("own", F.pmod(F.xxhash64("node", F.lit("block")), blocks))
