@@ -7,7 +7,8 @@ lowest-scoring cut counts.  A candidate is dropped if a longer one that holds it
 
 Phrases grow word by word, one pass over the texts for each length.  A longer phrase can't occur more often than what
 it grows from, so the counts of a phrase and of its outer words bound the score of all that can grow from it.  Only
-phrases whose bound reaches a language's least score grow.  That score starts at the rank in which the best pairs
+phrases whose bound reaches a language's least score grow, by any word on that side, so that every longer phrase that
+may cover a good one is counted too.  That score starts at the rank in which the best pairs
 lie, and falls until each language has as many phrases as asked for, so what was never counted can't be among them.
 """
 
@@ -68,7 +69,11 @@ class Sieve:
     """
 
     def __init__(self, phrases: DataFrame, size: int):
-        """``phrases`` of ``size`` words: ``lang``, ``phrase`` and two flags, ``right`` and ``left``."""
+        """``phrases`` of ``size`` words: ``lang``, ``phrase`` and two flags, ``right`` and ``left``.
+
+        Single words and pairs are all counted, but only some of the longer phrases.
+        """
+        self.complete = size <= 2
 
         @F.arrow_udf("array<long>", F.ArrowUDFType.SCALAR)
         def places(lang: pa.Array, phrase: pa.Array, right: pa.Array, left: pa.Array) -> pa.Array:
@@ -95,7 +100,8 @@ class Sieve:
 
     def grown(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Whether phrases may have grown, by the places of all their words but the last, and but the first."""
-        return self.has(RIGHT, first) & self.has(PART, last) | self.has(PART, first) & self.has(LEFT, last)
+        grown = self.has(RIGHT, first) | self.has(LEFT, last)
+        return grown & self.has(PART, first) & self.has(PART, last) if self.complete else grown
 
 
 def phrases_in(langs: pa.Array, texts: tx.Texts, size: int, sieve: Sieve | None) -> pa.RecordBatch:

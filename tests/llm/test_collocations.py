@@ -61,6 +61,14 @@ def test_equals_a_full_count(spark, kept, deeper):
     assert set(map(tuple, found)) == counted_in_full(rows, rules)
 
 
+def test_a_longer_phrase_covers_although_its_end_was_not_counted(spark):
+    """``b c d`` can't score well, as ``b`` and ``d`` are everywhere, but ``a b c d`` covers ``a b c``."""
+    rules = collocations.Rules(least_count=4, kept=2, deeper=1)
+    rows = [("a b c d. " * 20 + "b. d. " * 2000 + "p q. r s. " * 5, "en")]
+    found = collocations.collocations(spark.createDataFrame(rows, "text string, lang string"), rules=rules).collect()
+    assert set(map(tuple, found)) == counted_in_full(rows, rules)
+
+
 def test_an_empty_table_has_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
