@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 from durastream.session import new_work_dir
 
 
-def saved(frame: DataFrame, name: str) -> DataFrame:
+def saved(frame: DataFrame, name: str, **options: object) -> DataFrame:
     """Write a result that several steps read to the shared folder, and read it from there.
 
-    Lost executors then cost no recomputation, and the steps know the table's size.
+    Lost executors then cost no recomputation, and the steps know the table's size.  ``options`` are those of the writer.
     """
     path = new_work_dir(frame.sparkSession, name)
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -20,7 +20,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     without an id mark words but are not listed.
     """
     documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    index = saved(phrase_index.build_index(documents), "phrase-index")
+    index = phrase_index.saved_index(documents)
     found = phrase_index.search(index, items)
     names = F.array_sort(F.array_distinct(F.filter(F.transform("matches", lambda m: m["item"]), lambda i: i.isNotNull())))
     hit = phrase_index.hit_words(F.col("matches"))

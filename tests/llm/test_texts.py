@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -181,3 +182,12 @@ def test_elements_without_a_closing_tag_leave_the_article(spark):
         assert text in html_text.main_text(f"<html><body>{page.format(article)}</body></html>"), page
     assert html_text.main_text(f"<body><button>Send</button><select><option>Red</select>{article}<style>p {{}}") == text
     assert html_text.main_text(f"<body><script>open {article}") == ""
+
+
+def test_a_saved_index_is_read_in_parts_of_few_segments(spark):
+    texts = spark.range(12, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 1_000_000).alias("text"))
+    index = phrase_index.saved_index(texts)
+    (path,) = index.inputFiles()
+    data = pq.ParquetFile(path.removeprefix("file:"))
+    assert data.metadata.num_rows == 12
+    assert max(data.metadata.row_group(i).num_rows for i in range(data.num_row_groups)) < 12
