@@ -48,7 +48,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no 10-word passage of a benchmark item."""
     keyed, key = _with_key(docs)
-    index = saved(phrase_index.build_index(keyed, key), "phrase-index")
+    index = phrase_index.saved_index(keyed, key)
     found = phrase_index.search(index, read_table(spark, data_dir, "benchmark"))
     leaked = saved(found.where(F.size("matches") > 0).select(F.col("key").alias("leaked")).distinct(), "leaked-documents")
     return keyed.join(leaked, keyed[key] == leaked["leaked"], "left_anti").drop(key)
