@@ -189,11 +189,12 @@ def source_batches(spark: SparkSession, checkpoint: str, landing: str) -> DataFr
     return entries.select(_below(F.col("entry.path"), landing).alias("file_path"), F.col("entry.batchId").alias("batch_id")).distinct()
 
 
-def read_committed(spark: SparkSession, table: str) -> DataFrame:
+def read_committed(spark: SparkSession, table: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a file-sink table as its readers see it: only files its commit log
     lists.  Join it with :func:`source_batches` by ``file_path`` for the batch
-    that wrote each row."""
-    return spark.read.parquet(table)
+    that wrote each row.  A table whose first batch failed has no file to take
+    the columns from, so ``schema`` must name them."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(table)
 
 
 def write_by_batch(records: DataFrame, out: str, checkpoint: str,
