@@ -98,6 +98,13 @@ def test_validated_append_stops_at_first_bad_file(spark, dirs):
     assert got == [("a.json", "1")]
 
 
+def test_table_without_a_committed_batch_is_empty(spark, dirs):
+    _write(dirs["landing"], "a.json", WAVE2)
+    with pytest.raises(Exception, match="record without Zipcode in a.json"):
+        run(rs.validated_append(spark, dirs["landing"], dirs["checkpoint"], dirs["out"]), spark)
+    assert rs.read_committed(spark, dirs["out"], "file_path string, line_no int, Zipcode string").collect() == []
+
+
 def test_write_by_batch_replay_overwrites(spark, dirs):
     _write(dirs["landing"], "w0/a.json", ['{"Zipcode":1}'])
     failed = []
