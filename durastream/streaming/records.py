@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from durastream.functions.records import RECORD_FIELDS, RECORD_SCHEMA
 from durastream.operators.topk import top_k_with_ties
+from durastream.session import new_work_dir
 from durastream.sources.landed import decode_lines
 from durastream.streaming.runner import ANY_AGE
 
@@ -76,9 +77,11 @@ def write_complete_snapshots(counts: DataFrame, checkpoint: str, snapshots: str,
     """
 
     def emit(df: DataFrame, batch_id: int) -> None:
-        out = transform(df.persist()) if transform else df  # Kept, as a transform may read the counts twice.
-        out.write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
-        df.unpersist()
+        if transform:  # It may read the counts twice, but only one run of the batch may update its state.
+            counted = new_work_dir(df.sparkSession, "batch-counts")
+            df.write.mode("overwrite").parquet(counted)
+            df = transform(df.sparkSession.read.schema(df.schema).parquet(counted))
+        df.write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
 
     return (
         counts.writeStream.outputMode("complete")

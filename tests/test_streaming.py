@@ -105,6 +105,18 @@ def test_table_without_a_committed_batch_is_empty(spark, dirs):
     assert rs.read_committed(spark, dirs["out"], "file_path string, line_no int, Zipcode string").collect() == []
 
 
+def test_counts_are_settled_before_a_transform_reads_them(spark, dirs):
+    _write(dirs["landing"], "a.json", WAVE1)
+
+    def twice(counts):
+        os.remove(os.path.join(dirs["landing"], "a.json"))
+        return counts.unionAll(counts)
+
+    counts = rs.keyed_count(rs.read_records(spark, dirs["landing"], fields=["Zipcode"], numbered=False), "Zipcode")
+    run(rs.write_complete_snapshots(counts, dirs["checkpoint"], dirs["out"], twice), spark, state_parts=2)
+    assert sorted(r["count"] for r in latest_batch(spark, dirs["out"]).collect()) == [1, 1, 2, 2]
+
+
 def test_write_by_batch_replay_overwrites(spark, dirs):
     _write(dirs["landing"], "w0/a.json", ['{"Zipcode":1}'])
     failed = []
