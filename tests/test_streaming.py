@@ -224,3 +224,12 @@ def test_state_wages_add_up_over_restarts(spark, dirs):
         run(rs.state_wages(spark, dirs["landing"], dirs["checkpoint"], dirs["out"]), spark, state_parts=2)
     found = {r[0]: tuple(r)[1:] for r in latest_batch(spark, dirs["out"]).drop("batch_id").collect()}
     assert found == {"PR": (3, 4, 25, 6.25), "pr": (1, None, None, None), "TX": (1, 0, 3, None), None: (2, None, None, None)}
+
+
+def test_listing_leaves_out_block_locations(spark, dirs):
+    _write(dirs["landing"], "a.json", ['{"Zipcode":1}'])
+    setting, seen = "spark.sql.sources.ignoreDataLocality", []
+    before = spark.conf.get(setting)
+    records = rs.read_records(spark, dirs["landing"], fields=["Zipcode"])
+    run(records.writeStream.option("checkpointLocation", dirs["checkpoint"]).foreachBatch(lambda df, batch_id: seen.append(spark.conf.get(setting))), spark)
+    assert seen == ["true"] and spark.conf.get(setting) == before == "false"
