@@ -23,8 +23,8 @@ from durastream.llm.token_counts import pieces
 
 #: Words, numbers, other marks and white space; contractions stay apart, and a space goes with what follows it.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: A worker remembers the ids of about so many bytes of pieces (some 100 MB in all), then starts anew.
-REMEMBERED_BYTES = 1 << 22
+#: A worker remembers the ids of about so many bytes of pieces (some 50 MB in all), then starts anew.
+REMEMBERED_BYTES = 1 << 21
 #: Longer pieces are not remembered.
 LONG_PIECE = 1 << 10
 SLICE_BYTES = 1 << 21
@@ -206,46 +206,59 @@ def taken(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return values[np.arange(sizes.sum()) + np.repeat(starts - before, sizes)]
 
 
+def _ids(array: pa.Array, ranks: str, pattern: str) -> pa.Array:
+    parts = []
+    for part in tx.slices(array, SLICE_BYTES):
+        texts = tx.Texts(part)
+        per_text, found = pieces(texts)
+        coded = found.dictionary_encode()
+        encoder = _encoder(ranks, pattern)
+        each = encoder.ids(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
+        flat = np.frombuffer(b"".join(each), np.int32)
+        which = coded.indices.to_numpy()
+        ids = taken(flat, (np.cumsum(sizes) - sizes)[which], sizes[which])
+        cuts = np.concatenate([[0], np.cumsum(sizes[which])])[np.concatenate([[0], np.cumsum(per_text)])]
+        parts.append(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids)))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def _bytes(array: pa.Array, ranks: str) -> pa.Array:
+    (data, starts), parts, at = _token_bytes(ranks), [], 0
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(array), 0).to_numpy(), dtype=np.int64)
+    while at < len(array):
+        done = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, done + SLICE_IDS, "right")))
+        values, sizes = array.slice(at, stop - at).flatten().to_numpy(), np.diff(starts)
+        lengths = np.concatenate([[0], np.cumsum(sizes[values])])[np.append(0, ends[at:stop] - done)]
+        content = taken(data, starts[values], sizes[values])
+        parts.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), stop - at, [None, pa.py_buffer(lengths), pa.py_buffer(content)]).cast(pa.binary()))
+        at = stop
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+
+
 def token_ids(text: Column, ranks: str, pattern: str = SPLIT_PATTERN) -> Column:
     """The token ids of each text; a null or empty text has none.
 
     ``ranks`` is the content of a ``.tiktoken`` file that has all 256 bytes.  Special tokens are neither added nor
     looked for.  A text is first cut at spaces that start a match anyway, so that each distinct word is encoded once.
     """
-
-    def encode(array: pa.Array) -> pa.Array:
-        parts = []
-        for part in tx.slices(array, SLICE_BYTES):
-            texts = tx.Texts(part)
-            per_text, found = pieces(texts)
-            coded = found.dictionary_encode()
-            encoder = _encoder(ranks, pattern)
-            each = encoder.ids(coded.dictionary.to_pylist())
-            sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
-            flat = np.frombuffer(b"".join(each), np.int32)
-            which = coded.indices.to_numpy()
-            ids = taken(flat, (np.cumsum(sizes) - sizes)[which], sizes[which])
-            cuts = np.concatenate([[0], np.cumsum(sizes[which])])[np.concatenate([[0], np.cumsum(per_text)])]
-            parts.append(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids)))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    return F.arrow_udf(encode, "array<int>", F.ArrowUDFType.SCALAR).asNondeterministic()(text)
+    return F.arrow_udf(lambda array: _ids(array, ranks, pattern), "array<int>", F.ArrowUDFType.SCALAR).asNondeterministic()(text)
 
 
 def decoded(ids: Column, ranks: str) -> Column:
     """The bytes that token ids stand for; null ids give no bytes.  Ids cut off inside a character give a part of it."""
+    return F.arrow_udf(lambda array: _bytes(array, ranks), "binary", F.ArrowUDFType.SCALAR)(ids)
+
+
+def round_trip(text: Column, ranks: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """``ids`` as ``token_ids`` gives them, and ``decoded``, the bytes that these ids stand for.
+
+    One Python worker does both, where a column of each takes two workers for every task, with the memory of two.
+    """
+
+    def both(array: pa.Array) -> pa.Array:
+        ids = _ids(array, ranks, pattern)
+        return pa.StructArray.from_arrays([ids, _bytes(ids, ranks)], ["ids", "decoded"])
 
-    def decode(array: pa.Array) -> pa.Array:
-        (data, starts), parts, at = _token_bytes(ranks), [], 0
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(array), 0).to_numpy(), dtype=np.int64)
-        while at < len(array):
-            done = ends[at - 1] if at else 0
-            stop = max(at + 1, int(np.searchsorted(ends, done + SLICE_IDS, "right")))
-            values, sizes = array.slice(at, stop - at).flatten().to_numpy(), np.diff(starts)
-            lengths = np.concatenate([[0], np.cumsum(sizes[values])])[np.append(0, ends[at:stop] - done)]
-            content = taken(data, starts[values], sizes[values])
-            parts.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), stop - at, [None, pa.py_buffer(lengths), pa.py_buffer(content)]).cast(pa.binary()))
-            at = stop
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
-
-    return F.arrow_udf(decode, "binary", F.ArrowUDFType.SCALAR)(ids)
+    return F.arrow_udf(both, "ids array<int>, decoded binary", F.ArrowUDFType.SCALAR).asNondeterministic()(text)

@@ -63,13 +63,12 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_byte_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document by the byte-level tokenizer for many languages, with digests of the ids and the decoded text."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = read_table(spark, data_dir, "documents").select("doc_id", byte_bpe.token_ids(F.col("text"), ranks).alias("ids"))
-    back = byte_bpe.decoded(F.col("ids"), ranks)
-    return coded.select(
+    coded = read_table(spark, data_dir, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(back, 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -50,6 +50,20 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks, library):
         assert bytes(back).decode() == (text or "")
 
 
+def test_a_round_trip_gives_ids_and_text(spark, ranks, library):
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD_TEXTS)], "i int, text string, ids string")
+    coded = rows.select("i", byte_bpe.round_trip(rows["text"], ranks).alias("coded")).select("i", "coded.*")
+    for (_, ids, back), text in zip(coded.orderBy("i").collect(), ODD_TEXTS, strict=True):
+        assert ids == library.encode_ordinary(text or "")
+        assert bytes(back).decode() == (text or "")
+
+
+def test_the_job_calls_python_once(spark, tmp_path, capsys):
+    spark.createDataFrame([(1, "some text")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    jobs.document_byte_token_ids(spark, str(tmp_path)).explain("simple")
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_every_character_is_split_as_by_the_library(ranks, library):
     texts = [f"a{chr(code)}1 {chr(code)}!" for code in range(1, sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
     found = byte_bpe.Encoder(ranks, byte_bpe.SPLIT_PATTERN).ids(texts)
