@@ -31,8 +31,9 @@ DRAWS = 2**18
 STEPS = 16
 #: Samples of a band: a byte each of a long.
 ROWS = 8
-#: A bucket's texts are dealt to blocks of about this many, and a task compares two blocks at a time.
+#: A bucket's texts are dealt to blocks of about this many texts and bytes at most, and a task compares two blocks at a time.
 BLOCK = 1000
+BLOCK_BYTES = 2**24
 #: Pairs of signatures compared at once.
 PAIRS_AT_ONCE = 2**15
 
@@ -176,7 +177,7 @@ def similarities(a: pa.Array, b: pa.Array, size: int, common: WordWeights) -> np
 
 
 def _signed(texts: DataFrame, method: Method, common: WordWeights) -> DataFrame:
-    """``node`` and ``bands`` of every distinct text: one long for each band, made of a byte for each of its samples."""
+    """``node``, ``size`` in bytes and ``bands`` of every distinct text: one long for each band, made of a byte for each of its samples."""
 
     def bands(part: pa.Array) -> dict[str, object]:
         signature = Shingles.of(part, method.words, common).signature(len(part), method.bands * ROWS)
@@ -184,8 +185,8 @@ def _signed(texts: DataFrame, method: Method, common: WordWeights) -> DataFrame:
         ends = np.arange(len(part) + 1, dtype=np.int32) * method.bands
         return {"bands": pa.ListArray.from_arrays(ends, pa.array(samples.reshape(-1, ROWS).view(np.int64).ravel()))}
 
-    signed = texts.select("node", tx.text_column(F.col("text"), bands, {"bands": "array<long>"}).alias("signed"))
-    return signed.groupBy("node").agg(F.first("signed.bands").alias("bands"))
+    signed = texts.select("node", F.octet_length("text").alias("size"), tx.text_column(F.col("text"), bands, {"bands": "array<long>"}).alias("signed"))
+    return signed.groupBy("node").agg(F.first("size").alias("size"), F.first("signed.bands").alias("bands"))
 
 
 def _later_partners(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -227,51 +228,130 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest.combine_chunks()
 
 
-def _close_pairs(members: DataFrame, signed: DataFrame, method: Method, every: bool) -> DataFrame:
-    """Pairs (``a`` < ``b``) of a bucket's texts, of different components, whose signatures are close.
+CELL = ("bucket", "low", "high")
 
-    ``every`` finds all such pairs, each in the first bucket that both share.  Otherwise a bucket's blocks are searched one by
-    one, in time that grows with the number of texts, and each text is paired with the closest other only.
+
+def _dealt(members: DataFrame, signed: DataFrame, every: bool) -> DataFrame:
+    """The texts of each bucket with their signatures, in cells of two blocks, or of one block each unless ``every`` pair is to meet."""
+    own = members.withColumn("own", F.pmod(F.xxhash64("node", F.lit("block")), "blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)) if every else F.col("own")
+    cells = own.withColumn("other", other).join(signed, "node")
+    return cells.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "band", "component", "bands")
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*CELL).sortWithinPartitions(*CELL, "own")
+
+
+def _close(rows: pa.Table, method: Method, every: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row numbers of pairs of a cell, of different components, whose signatures are close, and their number of equal samples.
+
+    With ``every``, a pair counts only in the first bucket that both share.
     """
     least = (method.similarity - 3.2 * method.spread) * method.bands * ROWS
+    band, component = rows["band"].to_numpy(), rows["component"].to_numpy()
+    bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, method.bands)
+    samples = bands.view(np.uint8)
+    for left, right in _later_partners(rows):
+        apart = component[left] != component[right]
+        left, right = left[apart], right[apart]
+        if every:
+            new = (bands[left] == bands[right]).argmax(axis=1) == band[left]
+            left, right = left[new], right[new]
+        equal = np.count_nonzero(samples[left] == samples[right], axis=1)
+        near = equal >= least
+        yield left[near], right[near], equal[near]
+
+
+def _closest_pairs(members: DataFrame, signed: DataFrame, method: Method) -> DataFrame:
+    """Each text with the closest other of its blocks (``a`` < ``b``), in time that grows with the number of texts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
-            node, band, component = (rows[name].to_numpy() for name in ("node", "band", "component"))
-            bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, method.bands)
-            samples = bands.view(np.uint8)
+            node = rows["node"].to_numpy()
             closest = [np.zeros(0, np.int64)] * 3
-            for left, right in _later_partners(rows):
-                apart = component[left] != component[right]
-                left, right = left[apart], right[apart]
-                if every:
-                    new = (bands[left] == bands[right]).argmax(axis=1) == band[left]
-                    left, right = left[new], right[new]
-                equal = np.count_nonzero(samples[left] == samples[right], axis=1)
-                near = equal >= least
-                a, b, equal = node[left[near]], node[right[near]], equal[near]
-                if every:
-                    yield pa.RecordBatch.from_pydict({"a": a, "b": b, "equal": equal})
-                    continue
+            for left, right, equal in _close(rows, method, every=False):
+                a, b = node[left], node[right]
                 a, b, equal = (np.concatenate(x) for x in zip(closest, (a, b, equal), (b, a, equal), strict=True))
                 order = np.lexsort((b, -equal, a))
                 order = order[np.append(True, np.diff(a[order]) != 0)[: len(a)]]
                 closest = [a[order], b[order], equal[order]]
-            if not every:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in closest], names=["a", "b", "equal"])
-
-    blocks = F.ceil(F.col("mates") / BLOCK)
-    dealt = members.withColumn("own", F.pmod(F.xxhash64("node", F.lit("block")), blocks))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)) if every else F.col("own")
-    dealt = dealt.withColumn("other", other).join(signed, "node")
-    dealt = dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "band", "component", "bands")
-    keys = ["bucket", "low", "high"]
-    found = dealt.repartition(*keys).sortWithinPartitions(*keys, "own").mapInArrow(compare, "a long, b long, equal long")
-    if not every:
-        found = found.groupBy("a").agg(F.max(F.struct("equal", "b"))["b"].alias("b"))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in closest], names=["a", "b", "equal"])
+
+    found = _by_cell(_dealt(members, signed, every=False)).mapInArrow(compare, "a long, b long, equal long")
+    found = found.groupBy("a").agg(F.max(F.struct("equal", "b"))["b"].alias("b"))
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+class ShingleSets:
+    """The shingles of many texts, to compare one text with several others at a time."""
+
+    def __init__(self, texts: pa.Array, size: int, common: WordWeights):
+        parts = [(len(part), Shingles.of(part, size, common)) for part in tx.slices(texts)]
+        self.counts = np.concatenate([np.bincount(part.text, minlength=n) for n, part in parts])
+        self.sums = np.concatenate([np.bincount(part.text, part.weights, n) for n, part in parts])
+        self.weights = np.concatenate([part.weights for _, part in parts])
+        self.first = np.cumsum(self.counts) - self.counts
+        names, self.ids = np.unique(np.concatenate([part.hashes for _, part in parts]), return_inverse=True)
+        self.one = np.zeros(len(names))
+
+    def similarities(self, text: int, others: np.ndarray) -> np.ndarray:
+        """The weighted Jaccard similarity of a text with each of ``others``; 1 for two texts without words."""
+        own = slice(self.first[text], self.first[text] + self.counts[text])
+        self.one[self.ids[own]] = self.weights[own]
+        counts = self.counts[others]
+        which = np.repeat(np.arange(len(others)), counts)
+        at = np.arange(len(which)) + (self.first[others] - (np.cumsum(counts) - counts))[which]
+        shared = np.bincount(which, np.minimum(self.weights[at], self.one[self.ids[at]]), len(others))
+        self.one[self.ids[own]] = 0
+        union = self.sums[text] + self.sums[others] - shared
+        return np.where(union > 0, shared / np.where(union > 0, union, 1), 1.0)
+
+
+def joining_pairs(group: np.ndarray, sets: ShingleSets, pairs: Iterator[tuple[np.ndarray, np.ndarray]], similarity: float) -> Iterator[tuple[int, int]]:
+    """Of some pairs, sorted by their first text, similar ones that join all groups which any similar pair joins.
+
+    Texts that are in one group by then are not compared, so there are fewer such pairs than texts.
+    """
+    group = group.copy()
+    for left, right in pairs:
+        first = np.flatnonzero(np.append(True, left[1:] != left[:-1])[: len(left)])
+        for text, others in zip(left[first], np.split(right, first[1:]), strict=True) if len(left) else ():
+            for some in np.array_split(others, len(others) // 64 + 1):
+                some = some[group[some] != group[text]]
+                some = some[sets.similarities(text, some) >= similarity]
+                joined, new = np.unique(group[some], return_index=True)
+                yield from ((text, other) for other in some[new])
+                if len(joined):
+                    group[np.isin(group, joined)] = group[text]
+
+
+def _remaining_links(members: DataFrame, signed: DataFrame, texts: DataFrame, method: Method, common: WordWeights) -> DataFrame:
+    """Similar pairs (``a``, ``b``) that join all components which any similar pair of a bucket joins.
+
+    A text goes once to each cell where its signature is close to another's, not once for each such pair.
+    """
+
+    def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            found = np.zeros(len(rows), bool)
+            for left, right, _ in _close(rows, method, every=True):
+                found[left] = found[right] = True
+            yield from rows.filter(pa.array(found)).to_batches()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            node = rows["node"].to_numpy()
+            sets = ShingleSets(rows["text"].combine_chunks(), method.words, common)
+            pairs = ((left, right) for left, right, _ in _close(rows, method, every=True))
+            links = np.array(list(joining_pairs(rows["component"].to_numpy(), sets, pairs, method.similarity)), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_pydict({"a": node[links[:, 0]], "b": node[links[:, 1]]})
+
+    cells = _dealt(members, signed, every=True)
+    close = _by_cell(cells).mapInArrow(with_partner, cells.schema)
+    return _by_cell(close.join(texts, "node")).mapInArrow(compare, "a long, b long")
+
+
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``text``, once for each of some nodes.
 
@@ -317,18 +397,20 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     texts = texts.withColumn("node", F.xxhash64("text"))
     common = word_weights(texts, "text")
     signed = saved(_signed(texts, method, common), "signatures")
-    buckets = signed.select("node", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("bucket"), "band", "node")
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("mates")).where("mates > 1")
-    members = saved(buckets.join(shared.hint("merge"), "bucket"), "bucket-members")
+    buckets = signed.select("node", "size", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("bucket"), "band", "node", "size")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_BYTES))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("mates"), blocks.alias("blocks")).where("mates > 1").drop("mates")
+    members = saved(buckets.drop("size").join(shared.hint("merge"), "bucket"), "bucket-members")
     candidates = saved(_texts_of(members.select("node").distinct(), texts), "candidate-texts")
-    signed = saved(signed.join(candidates.select("node"), "node", "left_semi"), "candidate-signatures")
+    signed = saved(signed.drop("size").join(candidates.select("node"), "node", "left_semi"), "candidate-signatures")
 
     members, links = members.withColumn("component", F.col("node")), None
-    for every in (False, False, True):
-        near = saved(_verified(_close_pairs(members, signed, method, every), candidates, method, common), "near-texts")
+    for last in (False, False, True):
+        near = _remaining_links(members, signed, candidates, method, common) if last else _verified(_closest_pairs(members, signed, method), candidates, method, common)
+        near = saved(near, "near-texts")
         links = near if links is None else links.unionAll(near)
         groups = saved(components(links), "groups")
-        if not every:
+        if not last:
             members = _with_component(members.drop("component"), groups)
             several = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("bucket")
             members = saved(members.join(several, "bucket", "left_semi"), "bucket-members")

@@ -135,6 +135,20 @@ def test_near_copies_in_a_large_group_are_found_as_by_all_pairs(spark, monkeypat
     assert len(set(found.values())) <= len(set(want)) + 2
 
 
+def test_a_group_of_near_copies_is_joined_by_fewer_links_than_texts():
+    """Every two of the first 60 made-up texts are similar; the last one is like no other."""
+    words = text_of("en", 130).split()
+    texts = pa.array([" ".join("changed" if i == n else w for i, w in enumerate(words)) for n in range(60)] + [text_of("de", 130)])
+    common = near_duplicates.WordWeights(np.zeros(0, np.uint64), np.zeros(0))
+    sets = near_duplicates.ShingleSets(texts, 5, common)
+    left, right = np.triu_indices(len(texts), 1)
+    exact = near_duplicates.similarities(texts.take(pa.array(left)), texts.take(pa.array(right)), 5, common)
+    assert [s for n in range(len(texts) - 1) for s in sets.similarities(n, np.arange(n + 1, len(texts)))] == pytest.approx(exact)
+    links = list(near_duplicates.joining_pairs(np.arange(len(texts)), sets, iter([(left[:500], right[:500]), (left[500:], right[500:])]), 0.8))
+    assert len(links) == 59
+    assert {n for link in links for n in link} == set(range(60))
+
+
 def test_unrelated_texts_of_a_million_words_share_no_band():
     common = near_duplicates.WordWeights(np.zeros(0, np.uint64), np.zeros(0))
     numbers = np.random.default_rng(5).integers(0, 10**6, (2, 10**6))
