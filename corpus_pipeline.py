@@ -37,11 +37,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """One document of each group of near duplicates."""
     keyed, key = _with_key(docs)
     groups = near_duplicates.near_duplicate_groups(keyed, key)
-    kept = saved(
-        groups.groupBy("component", "key").agg(F.count("*").alias("rows")).groupBy("component").agg(F.min(F.struct("key", "rows")).alias("kept")).select("kept.*"),
-        "kept-documents",
-    )
-    single, repeated = (keyed.join(kept.where(rows), keyed[key] == kept["key"], "left_semi") for rows in ("rows = 1", "rows > 1"))
+    rows = saved(groups.groupBy("component", "key").agg(F.count("*").alias("rows")), "group-keys")
+    kept = rows.groupBy("component").agg(F.min(F.struct("key", "rows")).alias("kept")).select("kept.*")
+    # Most documents are the only one of their group, so the keys of the others are listed: it is a short list to compare the texts' rows with.
+    others = rows.select("key", "rows").join(kept.select("key", F.lit(True).alias("kept")), "key", "left").where("kept is null or rows > 1")
+    others = saved(others.select("key", F.col("kept").isNotNull().alias("kept")), "repeated-documents")
+    single = keyed.join(others, keyed[key] == others["key"], "left_anti")
+    repeated = keyed.join(others.where("kept"), keyed[key] == others["key"], "left_semi")
     return single.unionAll(repeated.dropDuplicates([key])).drop(key)
 
 
