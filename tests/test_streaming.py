@@ -64,6 +64,20 @@ def test_records_keep_number_text_and_lines(spark, dirs):
     assert rows[("x/a.json", 4)].Lat == "35.50" and rows[("x/a.json", 2)].Zipcode == "00704"
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_small_files_read_whole_give_the_same_records(spark, dirs, numbered):
+    _write(dirs["landing"], "x/a.json", [*WAVE1, '{"Zipcode":"é"}'])
+    _write(dirs["landing"], "b.json", WAVE2)
+    _write(dirs["landing"], "empty.json", [])
+    found = []
+    for small_files in (False, True):
+        records = rs.read_records(spark, dirs["landing"], numbered=numbered, small_files=small_files)
+        table = f"{dirs['out']}-{small_files}"
+        run(rs.append_atomic(records, table, f"{dirs['checkpoint']}-{small_files}"), spark)
+        found.append(sorted(map(tuple, rs.read_committed(spark, table).collect()), key=str))
+    assert found[0] == found[1] and len(found[0]) == 7
+
+
 def test_batch_ids_outlast_log_compaction(spark, dirs):
     for i in range(12):
         _write(dirs["landing"], f"{i:02}.json", ['{"Zipcode":1}'])
