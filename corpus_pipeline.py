@@ -58,8 +58,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of each document, with digests of the ids and of the decoded text."""
-    codes = bpe.encoded(F.col("text"), tokenizer_file("word_bpe_49k.json"), ids=True)
-    return docs.select("doc_id", codes.alias("codes")).select("doc_id", "codes.*")
+    return bpe.encoded_rows(docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

@@ -13,21 +13,22 @@ import hashlib
 import json
 import struct
 import unicodedata
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from durastream.llm import texts as tx
 from durastream.llm.token_counts import pieces
 
 WORD_END = "</w>"
 #: Words whose codes a worker remembers.  When it is full, the memory starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 #: Texts are encoded together up to this size, so that what they have in common is encoded once.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 
 def byte_characters() -> dict[int, str]:
@@ -187,12 +188,7 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def encoded(text: Column, definition: str, ids: bool = False) -> Column:
-    """``n_tokens``, digests of the ids and of the decoded text, and the ``ids`` themselves if asked.
-
-    ``definition`` is the content of the tokenizer's .json file.  The ids are hashed as little-endian unsigned 32-bit integers,
-    the decoded text in UTF-8.  A null text is empty and has no tokens.
-    """
+def _encoding(definition: str, ids: bool) -> tuple[Callable[[pa.Array], dict[str, object]], dict[str, str]]:
     fields = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"} | ({"ids": "array<int>"} if ids else {})
 
     def encode(part: pa.Array) -> dict[str, object]:
@@ -201,13 +197,29 @@ def encoded(text: Column, definition: str, ids: bool = False) -> Column:
         coded = found.dictionary_encode()
         codes = pa.array(map(tokenizer.encode, coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
         texts = _cut(codes, np.append(0, np.cumsum(per_text)))
-        tokens = tokenizer.strings.take(pa.array(np.frombuffer(b"".join(texts), np.uint32)))
+        every = np.frombuffer(b"".join(texts), np.int32)
+        tokens = tokenizer.strings.take(pa.array(every))
         lengths = [len(text) // 4 for text in texts]
+        ends = np.append(0, np.cumsum(lengths, dtype=np.int64))
         found = {
             "n_tokens": lengths,
             "ids_sha256": [hashlib.sha256(text).hexdigest() for text in texts],
-            "decoded_sha256": [hashlib.sha256(text[:-1]).hexdigest() for text in _cut(tokens, np.append(0, np.cumsum(lengths, dtype=np.int64)))],
+            "decoded_sha256": [hashlib.sha256(text[:-1]).hexdigest() for text in _cut(tokens, ends)],
         }
-        return found | ({"ids": [text.cast("I").tolist() for text in texts]} if ids else {})
+        return found | ({"ids": pa.ListArray.from_arrays(ends.astype(np.int32), every)} if ids else {})
+
+    return encode, fields
+
+
+def encoded(text: Column, definition: str, ids: bool = False) -> Column:
+    """``n_tokens``, digests of the ids and of the decoded text, and the ``ids`` themselves if asked.
+
+    ``definition`` is the content of the tokenizer's .json file.  The ids are hashed as little-endian unsigned 32-bit integers,
+    the decoded text in UTF-8.  A null text is empty and has no tokens.
+    """
+    return tx.text_column(text, *_encoding(definition, ids), SLICE_BYTES)
+
 
-    return tx.text_column(text, encode, fields, SLICE_BYTES)
+def encoded_rows(rows: DataFrame, definition: str, text: str = "text") -> DataFrame:
+    """``rows`` with the fields of :func:`encoded`, ids included, in place of their texts: for whole tables."""
+    return tx.text_rows(rows, text, *_encoding(definition, True), SLICE_BYTES)

@@ -7,13 +7,15 @@ read as empty texts.
 
 from __future__ import annotations
 
+import ctypes
 import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 #: Texts are worked on in slices of about this many bytes, so that working arrays stay small
 #: whatever the batch size.  A longer text is a slice of its own.
@@ -113,18 +115,32 @@ def slices(array: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
+def give_back_memory() -> None:
+    """Free memory goes back to the system.  Arrow and the C library would keep it, and a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 _ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
 _ARROW_TYPES |= {f"array<{name}>": pa.list_(kind) for name, kind in _ARROW_TYPES.items()}
 
 
-def by_slice(array: pa.Array, work: Callable[[pa.Array], dict[str, object]], fields: dict[str, str], max_bytes: int = SLICE_BYTES) -> pa.Array:
-    """``work`` on each slice of a text array; its named columns become one struct array."""
+def worked(array: pa.Array, work: Callable[[pa.Array], dict[str, object]], fields: dict[str, str], max_bytes: int = SLICE_BYTES) -> Iterator[pa.StructArray]:
+    """``work`` on each slice of a text array, with its named columns as one struct array."""
     kind = pa.struct([pa.field(name, _ARROW_TYPES[of]) for name, of in fields.items()])
-    parts = []
     for part in slices(array, max_bytes):
         found = work(part)
-        parts.append(pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in kind], fields=list(kind)))
-    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+        found = pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in kind], fields=list(kind))
+        give_back_memory()
+        yield found
+
+
+def by_slice(array: pa.Array, work: Callable[[pa.Array], dict[str, object]], fields: dict[str, str], max_bytes: int = SLICE_BYTES) -> pa.Array:
+    """The results of all slices as one struct array."""
+    parts = list(worked(array, work, fields, max_bytes))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([pa.field(name, _ARROW_TYPES[of]) for name, of in fields.items()]))
 
 
 def text_column(text: Column, work: Callable[[pa.Array], dict[str, object]], fields: dict[str, str], max_bytes: int = SLICE_BYTES) -> Column:
@@ -139,3 +155,23 @@ def text_column(text: Column, work: Callable[[pa.Array], dict[str, object]], fie
 
     kind = F.arrow_udf(run, ", ".join(f"{name} {of}" for name, of in fields.items()), F.ArrowUDFType.SCALAR)
     return kind.asNondeterministic()(text)
+
+
+def text_rows(rows: DataFrame, text: str, work: Callable[[pa.Array], dict[str, object]], fields: dict[str, str], max_bytes: int = SLICE_BYTES) -> DataFrame:
+    """``rows`` with ``fields`` in place of their texts.
+
+    Unlike :func:`text_column`, it sends the results of each slice on at once, so that large ones are never held for a whole batch.
+    """
+    others = rows.drop(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for found in worked(batch.column(batch.num_columns - 1), work, fields, max_bytes):
+                kept = [column.slice(done, len(found)) for column in batch.columns[:-1]]
+                done += len(found)
+                yield pa.RecordBatch.from_arrays(kept + found.flatten(), names=[*batch.schema.names[:-1], *fields])
+
+    added = StructType.fromDDL(", ".join(f"{name} {of}" for name, of in fields.items()))
+    schema = StructType([*others.schema.fields, *added.fields])
+    return rows.select(*others.columns, text).mapInArrow(run, schema)

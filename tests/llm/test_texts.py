@@ -6,12 +6,13 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from durastream.llm import bpe, html_text, phrase_index, quality_rules, token_counts, warc_derivatives
+from durastream.llm import bpe, html_text, phrase_index, quality_rules, texts as tx, token_counts, warc_derivatives
 
 TEXTS = [
     None,
@@ -119,6 +120,27 @@ def test_token_ids_equal_the_library(documents):
         assert row.c.decoded_sha256 == hashlib.sha256(tokenizer.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_encoded_rows_keep_other_columns(documents):
+    source = definition("word_bpe_49k.json")
+    rows = documents.select(F.monotonically_increasing_id().alias("n"), "text")
+    one_by_one = rows.select("n", bpe.encoded(F.col("text"), source, ids=True).alias("c")).select("n", "c.*")
+    found = bpe.encoded_rows(rows, source)
+    assert found.columns == one_by_one.columns
+    assert sorted(found.collect()) == sorted(one_by_one.collect())
+
+
+def test_results_of_a_slice_do_not_wait_for_the_batch():
+    read = []
+
+    def work(part):
+        read.extend(part.to_pylist())
+        return {"n": [len(text) for text in part.to_pylist()]}
+
+    results = tx.worked(pa.array(["one", "two", "three"]), work, {"n": "long"}, max_bytes=6)
+    assert next(results).to_pylist() == [{"n": 3}, {"n": 3}]
+    assert read == ["one", "two"]
+
+
 PAGES = {
     None: "",
     "": "",
