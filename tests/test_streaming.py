@@ -250,14 +250,12 @@ def test_listing_leaves_out_block_locations(spark, dirs):
 
 
 def test_driver_can_list_files_itself(spark, dirs):
-    """No job looks up the files of a batch, also not those of the last batch at a restart."""
-    tracker, described = spark.sparkContext.statusTracker(), "Listing leaf files and directories"
+    """Each run has only the job that writes its batch: none looks up files, also not those of the last batch at a restart."""
+    tracker = spark.sparkContext.statusTracker()
     for wave in range(2):
         for n in range(40):
             _write(dirs["landing"], f"w{wave}/{n}.json", ['{"Zipcode":1}'])
         records = rs.read_records(spark, dirs["landing"]).select("file_path", "line_no")
         query = run(rs.write_by_batch(records, dirs["out"], dirs["checkpoint"]), spark, list_in_driver=True)
-        stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
-        names = [info.name for s in stages if (info := tracker.getStageInfo(s))]
-        assert names and not [name for name in names if described in name]
+        assert len(tracker.getJobIdsForGroup(str(query.runId))) == 1
     assert read_batches(spark, dirs["out"]).count() == 80
